@@ -13,6 +13,7 @@ from scholarlake.plans.snapshots import merge_by_id
 from scholarlake.sinks.catalog import (
     add_partition, create_database, partition_schema, recover_partitions, register_table,
 )
+from scholarlake.session import new_job_dir, read_table
 from scholarlake.sinks.parquet import write_parquet, write_partitioned
 
 
@@ -123,3 +124,11 @@ def refresh_snapshot(spark: SparkSession, database: str, work_lines: DataFrame,
     new_table = spark.table(full)
     flatten_works(spark, new_table, output_root, database)
     return new_table.groupBy(YEAR).agg(F.count(F.lit(1)).alias("works"))
+
+
+def _flatten_works_run(spark: SparkSession, root: str) -> DataFrame:
+    return flatten_works(spark, read_table(spark, root, "works"), new_job_dir(spark, "links"),
+                         database="scholarly")
+
+
+flatten_works.run = _flatten_works_run
