@@ -1,15 +1,18 @@
 """Text normalisation that Spark has no built-in for (Unicode NFKC).
 
 The normaliser is an Arrow-batched pandas UDF: one Python call per batch of
-rows, not per row.
+rows, not per row. This module is pickled by value, so executors run it
+without the package being installed on them.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -33,3 +36,6 @@ def _normalize_key(texts: pd.Series) -> pd.Series:
 def normalized_key(col: Column) -> Column:
     """Comparison key for titles and names: case and spacing do not matter."""
     return _normalize_key(col)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
