@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,8 @@ def newest_version_key(origin_rank: Column | None = None) -> Column:
 def squash_spaces(c: Column) -> Column:
     """Trim white space at both ends (not only blanks)."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def project_nested(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Select ``{alias: "a.b.c"}`` paths; a NULL parent struct gives NULL, not an error."""
+    return df.select(*[F.col(path).alias(alias) for alias, path in columns.items()])

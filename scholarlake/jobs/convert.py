@@ -47,7 +47,11 @@ class SnapshotConversionError(RuntimeError):
         self.report = report
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def observe_counts(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Count records and malformed records while ``df`` is written, not in a pass of their own.
+
+    The counts are read from the returned ``Observation`` after the action.
+    """
     obs = Observation(name)
     counted = df.observe(
         obs,
@@ -57,6 +61,11 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return counted, obs
 
 
+def drop_corrupt_column(df: DataFrame) -> DataFrame:
+    """Remove the malformed-text column if present; malformed rows stay as NULL rows."""
+    return df.drop(CORRUPT_COLUMN)
+
+
 def read_works(spark: SparkSession, source_path: str, *, schema: T.StructType | None = None,
                recursive: bool = False) -> DataFrame:
     """Works records of the files with the core types overlaid, malformed text kept."""
@@ -77,8 +86,8 @@ def convert_works(spark: SparkSession, source_path: str, output_path: str, *,
     visible.
     """
     raw = read_works(spark, source_path, schema=schema, recursive=recursive)
-    counted, obs = _counted(raw, "convert_works")
-    out = counted.drop(CORRUPT_COLUMN)
+    counted, obs = observe_counts(raw, "convert_works")
+    out = drop_corrupt_column(counted)
     write_partitioned(out, output_path)
     metrics = obs.get
     report = ConversionReport("works", metrics["records"], metrics["corrupt_records"], "converted")
@@ -99,8 +108,8 @@ def convert_entity(spark: SparkSession, entity: str, source_path: str, output_pa
     inferred = schema if schema is not None else infer_schema(spark, source_path, recursive=recursive)
     raw = scan_jsonl_gz(spark, source_path, overlay_schema(inferred, entity_core_schema()),
                         recursive=recursive)
-    counted, obs = _counted(raw, f"convert_{table_name(entity)}")
-    out = counted.drop(CORRUPT_COLUMN)
+    counted, obs = observe_counts(raw, f"convert_{table_name(entity)}")
+    out = drop_corrupt_column(counted)
     write_parquet(repartition_by_entity(out, entity), output_path)
     metrics = obs.get
     report = ConversionReport(entity, metrics["records"], metrics["corrupt_records"], "converted")

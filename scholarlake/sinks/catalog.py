@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarlake.model import YEAR
@@ -62,6 +63,26 @@ def partition_schema(df: DataFrame, by: str = YEAR) -> T.StructType:
     return T.StructType(fields + [df.schema[by]])
 
 
+def scan_parquet_table(spark: SparkSession, full_table: str, years=None) -> DataFrame:
+    """Read a registered table; with ``years`` only those year partitions are listed and read."""
+    df = spark.table(full_table)
+    if years is not None:
+        df = df.where(F.col(YEAR).isin(list(years)))
+    return df
+
+
+def materialize_table(df: DataFrame, full_table: str, location: str) -> None:
+    """Store ``df`` as Snappy Parquet at ``location`` and register it as ``full_table``.
+
+    An existing table or non-empty folder of that name is replaced, so the
+    statement can be re-run (unlike a plain CREATE TABLE AS SELECT).
+    """
+    (
+        df.write.mode("overwrite").format("parquet").option("compression", "snappy")
+        .option("path", location).saveAsTable(full_table)
+    )
+
+
 def run_sql(spark: SparkSession, database: str, sql: str, args: dict | None = None) -> DataFrame:
     """Run a caller's SQL with ``database`` as the current database."""
     spark.catalog.setCurrentDatabase(database)
