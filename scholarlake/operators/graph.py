@@ -82,10 +82,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, node: str = "node", src: str
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/outdeg(u) + D/N), D the
     rank held by nodes without out-edges. Edges are distinct and self-loops
-    dropped; an edge end missing from ``nodes`` is ignored. Contributions to a
-    node cited from everywhere are summed partially before the shuffle.
+    dropped; an edge end missing from ``nodes`` is ignored.
+
+    The weighted edges are checkpointed once, then hash-partitioned by
+    source and cached; a cached plan keeps its partitioning, so each round's
+    join shuffles only the rank state (one row per node) towards the edges,
+    never the edge list itself. A lost cached block is rebuilt from the
+    checkpoint. Contributions are summed partially per task before their
+    shuffle, so a node cited from everywhere receives one partial sum per
+    task. The state is checkpointed every round, which keeps the plan from
+    growing with the rounds.
     """
     spark = nodes.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = nodes.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
     v = _cut(v)
     n = v.count()
@@ -98,8 +107,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, node: str = "node", src: str
         .join(v.select(F.col("node").alias("dst")), "dst", "left_semi")
     )
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = _cut(
+        e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    weighted = weighted.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     state = _cut(
         v.join(outdeg.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")),
                "node", "left")

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scholarlake.functions.columns import newest_version_key, updated_ts
 from scholarlake.functions.lines import with_corrupt_column
 from scholarlake.model import CORRUPT_COLUMN, YEAR, works_core_schema
+from scholarlake.plans.lines import clean_works_records
 from scholarlake.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -55,10 +56,14 @@ class StreamRun:
 
 def read_works_stream(spark: SparkSession, source_path: str, *,
                       schema: T.StructType | None = None,
-                      max_files_per_trigger: int = 16) -> DataFrame:
+                      max_files_per_trigger: int = 16,
+                      max_file_age: str = "365d") -> DataFrame:
     """Records of newly landed works files, malformed lines kept in ``_corrupt_record``.
 
     Files are taken oldest first, at most ``max_files_per_trigger`` per batch.
+    A file stamped up to ``max_file_age`` before the newest one seen is still
+    read (Spark's default of a week would skip folders that land late); the
+    source remembers that long a window of file names.
     """
     schema = with_corrupt_column(schema if schema is not None else works_core_schema())
     return (
@@ -67,10 +72,31 @@ def read_works_stream(spark: SparkSession, source_path: str, *,
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
         .json(f"{source_path.rstrip('/')}/*/*.gz")
     )
 
 
+def read_clean_records_stream(spark: SparkSession, source_path: str, *,
+                              max_files_per_trigger: int = 16,
+                              max_file_age: str = "365d") -> DataFrame:
+    """Well-formed works records with an id, from newly landed files read as text lines.
+
+    Each line is parsed with the full works schema whatever columns the
+    query uses later; the JSON file source parses only the columns a query
+    reads, so a wrong-typed value in an unused field would pass as clean.
+    """
+    lines = (
+        spark.readStream.format("text")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
+        .load(f"{source_path.rstrip('/')}/*/*.gz")
+        .select(F.col("value").alias("line"))
+    )
+    return clean_works_records(lines)
+
+
 def _start(writer, run: StreamRun) -> StreamingQuery:
     if run.available_now:
         writer = writer.trigger(availableNow=True)
@@ -79,10 +105,6 @@ def _start(writer, run: StreamRun) -> StreamingQuery:
     return writer.start()
 
 
-def _malformed(df: DataFrame) -> F.Column:
-    return F.col(CORRUPT_COLUMN).isNotNull()
-
-
 # --- conversion --------------------------------------------------------------------------
 
 def convert_works_stream(spark: SparkSession, source_path: str, table_path: str,
@@ -144,11 +166,6 @@ def read_streamed_works(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --- records per day ---------------------------------------------------------------------
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """Well-formed records with an id."""
-    return records.where(~_malformed(records) & F.col("id").isNotNull())
-
-
 def updates_per_day_stream(spark: SparkSession, source_path: str, result_path: str,
                            checkpoint_path: str, *, run: StreamRun = StreamRun()
                            ) -> StreamingQuery:
@@ -160,10 +177,10 @@ def updates_per_day_stream(spark: SparkSession, source_path: str, result_path: s
     which is also what makes a replayed batch harmless.
     """
     ensure_checkpoint_dir(spark)
-    records = read_works_stream(spark, source_path,
-                                max_files_per_trigger=run.max_files_per_trigger)
+    records = read_clean_records_stream(spark, source_path,
+                                        max_files_per_trigger=run.max_files_per_trigger)
     per_day = (
-        clean_records(records)
+        records
         .select(F.to_date(updated_ts()).alias("day"))
         .where(F.col("day").isNotNull())
         .groupBy("day").agg(F.count(F.lit(1)).alias("records"))
@@ -198,11 +215,11 @@ def latest_work_state_stream(spark: SparkSession, source_path: str, table_path:
     """
     ensure_checkpoint_dir(spark)
     table_path = table_path.rstrip("/")
-    records = read_works_stream(spark, source_path,
-                                max_files_per_trigger=run.max_files_per_trigger)
+    records = read_clean_records_stream(spark, source_path,
+                                        max_files_per_trigger=run.max_files_per_trigger)
     payload = F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "id"])
     newest = (
-        clean_records(records)
+        records
         .groupBy("id")
         .agg(F.max(F.struct(newest_version_key().alias("k"), payload.alias("v"))).alias("best"))
         .select("id", *[F.col("best.v")[c].alias(c) for c in STATE_COLUMNS if c != "id"])
