@@ -32,6 +32,20 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """(rows, sum of 64-bit row hashes) of an edge set: one pass, no shuffle."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """True when two distinct edge sets differ: one full outer join on the edge."""
+    joined = a.select("u", "v", F.lit(True).alias("_a")).join(
+        b.select("u", "v", F.lit(True).alias("_b")), ["u", "v"], "full")
+    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "node",
                          src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """(node, component) where component is the least node id of its component.
@@ -40,8 +54,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
     "Connected Components in MapReduce and Beyond", 2014) until the edge set
     stops changing; then every component is a star around its least id.
     Edges are undirected; a node without edges is its own component.
+
+    Change is first detected by a fingerprint of each round's edge set
+    (row count and hash sum, no shuffle); only when two fingerprints agree
+    is the exact comparison run, which happens about once per job.
     """
     e = _cut(_undirected(edges, src, dst))
+    e_print = _fingerprint(e)
     for _ in range(max_rounds):
         both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
             e.select(F.col("v").alias("x"), F.col("u").alias("y")))
@@ -61,9 +80,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
             .unionByName(least_below.select(F.col("x").alias("a"), F.col("m").alias("b")))
         )
         new = _cut(_undirected(small, "a", "b"))
-        changed = new.exceptAll(e).limit(1).count() + e.exceptAll(new).limit(1).count()
-        e = new
-        if changed == 0:
+        new_print = _fingerprint(new)
+        changed = new_print != e_print or _differ(new, e)
+        e, e_print = new, new_print
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -7,14 +7,14 @@ same record rules as the file reader (see ``scholarlake.functions.lines``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.functions.lines import (
     BLANK, OK, line_status, parse_lines, record_texts,
 )
 from scholarlake.model import works_core_schema
-from scholarlake.session import reads
+from scholarlake.session import new_job_dir, read_table, reads
 
 
 def works_records(work_lines: DataFrame) -> DataFrame:
@@ -83,6 +83,14 @@ def write_quarantine(work_lines: DataFrame, output_path: str) -> DataFrame:
     return work_lines.sparkSession.read.parquet(output_path)
 
 
+def _quarantine_run(spark: SparkSession, root: str) -> DataFrame:
+    return write_quarantine(read_table(spark, root, "work_lines"),
+                            new_job_dir(spark, "quarantine"))
+
+
+quarantine_bad_lines.run = _quarantine_run
+
+
 @reads("work_lines")
 def schema_drift_by_folder(work_lines: DataFrame) -> DataFrame:
     """Per snapshot folder, how many object records carry each top-level key."""

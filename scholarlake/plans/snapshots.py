@@ -10,7 +10,8 @@ from scholarlake.functions.lines import OK, parse_lines, record_texts
 from scholarlake.model import entity_core_schema
 from scholarlake.plans.lines import clean_works_records, entity_of_path
 from scholarlake.plans.works import newest_versions
-from scholarlake.session import read_table, reads
+from scholarlake.session import new_job_dir, read_table, reads
+from scholarlake.sinks.parquet import write_partitioned
 
 # Entities whose ids and names are compared between snapshots.
 DIFF_ENTITIES = ("authors", "institutions", "sources", "topics", "concepts", "funders")
@@ -69,6 +70,27 @@ def upsert_works(works: DataFrame, work_lines: DataFrame) -> DataFrame:
 upsert_works = reads("works", "work_lines")(upsert_works)
 
 
+def write_upserted_works(works: DataFrame, work_lines: DataFrame, output_path: str) -> DataFrame:
+    """Write the merged works table (all fields of the chosen records) and read it back.
+
+    The table goes to a folder of its own, split by year, so a failed run
+    leaves any previous table untouched and can simply be repeated.
+    """
+    write_partitioned(merge_by_id(works, work_lines), output_path)
+    return works.sparkSession.read.parquet(output_path)
+
+
+def _upsert_works_run(spark: SparkSession, root: str) -> DataFrame:
+    written = write_upserted_works(read_table(spark, root, "works"),
+                                   read_table(spark, root, "work_lines"),
+                                   new_job_dir(spark, "upserted-works"))
+    return written.select("id", "title", F.col("publication_year").cast("int"),
+                          "cited_by_count", "updated_date", "origin")
+
+
+upsert_works.run = _upsert_works_run
+
+
 def entity_names_from_lines(entity_lines: DataFrame, entities=DIFF_ENTITIES) -> DataFrame:
     """(entity, id, display_name) of well-formed entity records with an id."""
     recs = parse_lines(entity_lines.select("path", "line_no", "line"), entity_core_schema())

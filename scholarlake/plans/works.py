@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.columns import newest_version_key, squash_spaces
 from scholarlake.functions.text import normalized_key
-from scholarlake.session import reads
+from scholarlake.session import new_job_dir, read_table, reads
+from scholarlake.sinks.parquet import write_parquet
 
 SEARCH_COLUMNS = ("id", "title", "publication_year", "cited_by_count")
 
@@ -376,6 +377,21 @@ def latest_work_versions(works: DataFrame) -> DataFrame:
     return newest_versions(works).select(*VERSION_COLUMNS)
 
 
+def write_latest_work_versions(works: DataFrame, output_path: str) -> DataFrame:
+    """Write the deduplicated works table, every column of the chosen rows, and read it back."""
+    write_parquet(newest_versions(works), output_path)
+    return works.sparkSession.read.parquet(output_path)
+
+
+def _latest_work_versions_run(spark: SparkSession, root: str) -> DataFrame:
+    written = write_latest_work_versions(read_table(spark, root, "works"),
+                                         new_job_dir(spark, "latest-works"))
+    return written.select(*VERSION_COLUMNS)
+
+
+latest_work_versions.run = _latest_work_versions_run
+
+
 LATEST_WORK_VERSIONS_SQL = """
 WITH r AS (
   SELECT id, title, publication_year, cited_by_count, updated_date,
