@@ -10,10 +10,12 @@ from scholarlake.session import reads
 
 
 @reads("works")
-def approx_distinct_authors_by_year(works: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_authors_by_year(works: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct authors per publication year (HyperLogLog++).
 
-    ``rsd`` is the relative standard deviation of the sketch. Sketches merge
+    ``rsd`` is the relative standard deviation asked of the sketch; 0.01
+    gives 2^14 registers (0.81% standard error, so a 3% error is a
+    3.7-sigma event) in a 12 KB buffer per year and task. Sketches merge
     partially per task, so a year holding most rows costs one small sketch
     per task; repeated rows never change a sketch.
     """
