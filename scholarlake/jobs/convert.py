@@ -8,6 +8,7 @@ records, so the data is never scanned just to count it.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -134,12 +135,16 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
 def convert_snapshot(spark: SparkSession, source_root: str, output_root: str, *,
                      database: str | None = None,
                      entities: tuple[str, ...] = SNAPSHOT_ENTITIES,
-                     recursive: bool = False) -> list[ConversionReport]:
+                     recursive: bool = False, parallelism: int = 4) -> list[ConversionReport]:
     """Convert every listed entity folder of a snapshot in one session.
 
     Refuses to start when no listed folder has files. Otherwise attempts
     every entity, then raises ``SnapshotConversionError`` naming each one
     that was missing or failed (its ``report`` holds all outcomes).
+
+    Up to ``parallelism`` conversions run at once as concurrent jobs of the
+    one session, so the many small entities fill the cores that a single
+    small job leaves idle; reports come back in the order of ``entities``.
     """
     source_root = source_root.rstrip("/")
     output_root = output_root.rstrip("/")
@@ -148,25 +153,25 @@ def convert_snapshot(spark: SparkSession, source_root: str, output_root: str, *,
                             else f"{source_root}/{e}")}
     if not present:
         raise FileNotFoundError(f"no listed entity folder under {source_root}")
-    reports: list[ConversionReport] = []
-    problems: list[str] = []
-    for entity in entities:
+    if database:
+        create_database(spark, database)
+
+    def convert_one(entity: str) -> ConversionReport:
         if entity not in present:
-            reports.append(ConversionReport(entity, None, None, "missing"))
-            problems.append(entity)
-            continue
+            return ConversionReport(entity, None, None, "missing")
         src, dst = f"{source_root}/{entity}", f"{output_root}/{entity}"
         try:
             if entity == "works":
-                reports.append(convert_works(spark, src, dst, database=database,
-                                             recursive=recursive))
-            else:
-                reports.append(convert_entity(spark, entity, src, dst, database=database,
-                                              recursive=recursive))
+                return convert_works(spark, src, dst, database=database, recursive=recursive)
+            return convert_entity(spark, entity, src, dst, database=database,
+                                  recursive=recursive)
         except (AnalysisException, OSError, RuntimeError) as exc:
             log.error("converting %s failed: %s", entity, exc)
-            reports.append(ConversionReport(entity, None, None, "failed"))
-            problems.append(entity)
+            return ConversionReport(entity, None, None, "failed")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        reports = list(pool.map(convert_one, entities))
+    problems = [r.entity for r in reports if r.status != "converted"]
     if problems:
         raise SnapshotConversionError(problems, reports)
     return reports

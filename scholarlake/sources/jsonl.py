@@ -40,17 +40,16 @@ def infer_schema(spark: SparkSession, source_path: str, *, recursive: bool = Fal
     double; any other mix gives string), types an always-empty array as
     array<string> and ignores malformed lines. It runs case-sensitively, so
     keys that differ only in case stay apart; ``sampling_ratio`` below 1
-    trades exactness for a cheaper pass on very large inputs.
+    trades exactness for a cheaper pass on very large inputs. The
+    case-sensitive setting lives in a child session (same cluster, own
+    settings), so concurrent jobs of the caller's session are unaffected.
     """
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        schema = (
-            _reader(spark, recursive).option("samplingRatio", str(sampling_ratio))
-            .json(jsonl_path(source_path, recursive)).schema
-        )
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
+    inferring = spark.newSession()
+    inferring.conf.set("spark.sql.caseSensitive", "true")
+    schema = (
+        _reader(inferring, recursive).option("samplingRatio", str(sampling_ratio))
+        .json(jsonl_path(source_path, recursive)).schema
+    )
     return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
 
 
