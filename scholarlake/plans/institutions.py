@@ -101,6 +101,44 @@ def source_work_counts(works: DataFrame, sources: DataFrame) -> DataFrame:
         "source_id", "display_name", "works", "oa_works")
 
 
+def source_apc_by_year(works: DataFrame, sources: DataFrame) -> DataFrame:
+    """Article processing charges at list price per primary source and year.
+
+    Per (source, year): works = distinct works whose primary location names
+    the source; apc_usd = the source's list price in the sources table (NULL
+    when unknown); apc_total_usd = works * apc_usd. The works are counted
+    first, so the join with the small sources table sees one row per
+    (source, year).
+    """
+    src = F.col("primary_location")["source"]["id"]
+    per_year = (
+        works.where(F.col("id").isNotNull() & F.col("publication_year").isNotNull()
+                    & src.isNotNull())
+        .select(src.alias("source_id"), "publication_year", "id")
+        .groupBy("source_id", "publication_year")
+        .agg(F.count_distinct("id").alias("works"))
+    )
+    prices = sources.select(F.col("id").alias("source_id"), "apc_usd")
+    return per_year.join(prices, "source_id", "left").select(
+        "source_id", "publication_year", "works", "apc_usd",
+        (F.col("works") * F.col("apc_usd")).cast("bigint").alias("apc_total_usd"))
+
+
+source_apc_by_year = reads("works", "sources")(source_apc_by_year)
+
+SOURCE_APC_BY_YEAR_SQL = """
+WITH w AS (SELECT primary_location.source.id AS source_id, publication_year,
+                  count(DISTINCT id) AS works
+           FROM works
+           WHERE id IS NOT NULL AND publication_year IS NOT NULL
+             AND primary_location.source.id IS NOT NULL
+           GROUP BY 1, 2)
+SELECT w.source_id, w.publication_year, w.works, s.apc_usd,
+       CAST(w.works * s.apc_usd AS BIGINT) AS apc_total_usd
+FROM w LEFT JOIN sources s ON s.id = w.source_id
+"""
+
+
 SOURCE_WORK_COUNTS_SQL = """
 WITH w AS (SELECT primary_location.source.id AS source_id, id,
                   primary_location.is_oa AS oa FROM works

@@ -176,6 +176,30 @@ FROM works WHERE id IS NOT NULL GROUP BY 1, 2
 """
 
 
+@reads("works")
+def works_by_language_and_year(works: DataFrame) -> DataFrame:
+    """Distinct works per (language, year); language is trimmed and lower-cased.
+
+    A coverage report: which languages the snapshot holds and how that
+    changes over the years. NULL language and NULL year are groups of their
+    own.
+    """
+    return (
+        works.where(F.col("id").isNotNull())
+        .select(F.lower(squash_spaces(F.col("language"))).alias("language"),
+                "publication_year", "id")
+        .groupBy("language", "publication_year")
+        .agg(F.count_distinct("id").alias("works"))
+    )
+
+
+WORKS_BY_LANGUAGE_AND_YEAR_SQL = r"""
+SELECT lower(regexp_replace(language, '^\s+|\s+$', '', 'g')) AS language, publication_year,
+       count(DISTINCT id) AS works
+FROM works WHERE id IS NOT NULL GROUP BY 1, 2
+"""
+
+
 @reads("works")
 def open_access_share_by_year(works: DataFrame) -> DataFrame:
     """Per year: distinct works, those with an open-access location, and the share."""

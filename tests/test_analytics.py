@@ -26,6 +26,7 @@ CASES = [
     (I.country_collaboration_pairs, I.COUNTRY_COLLABORATION_PAIRS_SQL),
     (I.institution_citation_impact, I.INSTITUTION_CITATION_IMPACT_SQL),
     (I.source_work_counts, I.SOURCE_WORK_COUNTS_SQL),
+    (I.source_apc_by_year, I.SOURCE_APC_BY_YEAR_SQL),
     (I.funder_award_counts, I.FUNDER_AWARD_COUNTS_SQL),
     (I.topic_trends_by_year, I.TOPIC_TRENDS_BY_YEAR_SQL),
     (I.concept_cooccurrence, I.CONCEPT_COOCCURRENCE_SQL),

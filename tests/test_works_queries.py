@@ -12,6 +12,7 @@ CASES = [
     (W.top_cited, W.TOP_CITED_SQL),
     (W.top_cited_per_year, W.TOP_CITED_PER_YEAR_SQL),
     (W.works_by_type_and_year, W.WORKS_BY_TYPE_AND_YEAR_SQL),
+    (W.works_by_language_and_year, W.WORKS_BY_LANGUAGE_AND_YEAR_SQL),
     (W.open_access_share_by_year, W.OPEN_ACCESS_SHARE_BY_YEAR_SQL),
     (W.abstract_word_search, W.ABSTRACT_WORD_SEARCH_SQL),
     (W.works_in_years, W.WORKS_IN_YEARS_SQL),
