@@ -44,6 +44,13 @@ STATE_BUCKETS = 64
 
 STATE_COLUMNS = ("id", "title", "publication_year", "cited_by_count", "updated_date")
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+# Spark's default state store keeps every key in executor memory; the RocksDB
+# one keeps keys on local disk with a bounded cache, for state as large as
+# one row per work.
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -212,8 +219,13 @@ def latest_work_state_stream(spark: SparkSession, source_path: str, table_path:
     Those rows are merged into the table copy-on-write: only the id buckets
     they touch are rewritten, each from its old rows minus the changed ids
     plus the new rows. Applying a batch twice gives the same table.
+
+    Unless the session names a state store, the RocksDB one is used; the
+    choice is recorded in the checkpoint, so a restart keeps it.
     """
     ensure_checkpoint_dir(spark)
+    if spark.conf.get(STATE_STORE_KEY, IN_MEMORY_STATE) == IN_MEMORY_STATE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE)
     table_path = table_path.rstrip("/")
     records = read_clean_records_stream(spark, source_path,
                                         max_files_per_trigger=run.max_files_per_trigger)
