@@ -206,3 +206,14 @@ def test_abstract_text(spark, data_dir, sf):
         want.append((r["id"], " ".join(w for _, w in placed)))
     got = _sorted(W.abstract_text.run(spark, f"{data_dir}/{sf}").collect())
     assert got == _sorted(want)
+
+
+def test_preview_rows_are_real_rows(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    works = spark.read.parquet(f"{folder}/works.parquet").select(*W.SEARCH_COLUMNS)
+    got = W.preview_works.run(spark, folder)
+    assert got.columns == list(W.SEARCH_COLUMNS)
+    rows = got.collect()
+    assert len(rows) == 5
+    # no row comes back more often than it occurs in works
+    assert spark.createDataFrame(rows, got.schema).exceptAll(works).count() == 0
