@@ -42,7 +42,7 @@ class ClassifierReport:
 
 def labelled_documents(works: DataFrame) -> DataFrame:
     """(work_id, text, label, is_test) for every distinct id's newest version."""
-    latest = newest_versions(works)
+    latest = newest_versions(works, ("title", "abstract_inverted_index", "topics"))
     words = F.flatten(F.transform(
         F.map_entries("abstract_inverted_index"),
         lambda e: F.array_repeat(e["key"], F.coalesce(F.size(e["value"]), F.lit(0)))))

@@ -19,9 +19,9 @@ DIFF_ENTITIES = ("authors", "institutions", "sources", "topics", "concepts", "fu
 
 def snapshot_diff_works(works: DataFrame, work_lines: DataFrame) -> DataFrame:
     """Works the next snapshot adds or changes, with old and new citation counts."""
-    old = newest_versions(works).select("id", F.col("cited_by_count").alias("old_cited_by_count"))
-    new = newest_versions(clean_works_records(work_lines).drop("path", "line_no", "line",
-                                                                "arrived_at", "status"))
+    old = newest_versions(works, ("cited_by_count",)).select(
+        "id", F.col("cited_by_count").alias("old_cited_by_count"))
+    new = newest_versions(clean_works_records(work_lines), ("cited_by_count",))
     return (
         new.select("id", F.col("cited_by_count").alias("new_cited_by_count"))
         .join(old.withColumn("_known", F.lit(True)), "id", "left")

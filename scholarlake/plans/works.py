@@ -377,12 +377,22 @@ FROM works WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
 """
 
 
-def newest_versions(works: DataFrame) -> DataFrame:
-    """One row per non-null id, all columns: the newest version of each work.
+# Columns that order the versions of one work (see ``newest_version_key``).
+VERSION_KEY_COLUMNS = ("updated_date", "cited_by_count", "title", "publication_year")
 
-    ``max_by`` over a total ordering key aggregates partially before the
-    shuffle, so an id repeated in a third of the rows costs one row per task.
+
+def newest_versions(works: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per non-null id: the newest version of each work.
+
+    With ``columns``, only those (and the ordering columns) are carried, so
+    the scan reads just them: the aggregate's struct is opaque to column
+    pruning. Without, every column is kept. ``max_by`` over a total
+    ordering key aggregates partially before the shuffle, so an id repeated
+    in a third of the rows costs one row per task.
     """
+    if columns is not None:
+        keep = dict.fromkeys(("id",) + tuple(columns) + VERSION_KEY_COLUMNS)
+        works = works.select(*[F.col(f"`{c}`") for c in keep])
     cols = [c for c in works.columns if c != "id"]
     best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), newest_version_key())
     return (
@@ -398,7 +408,7 @@ VERSION_COLUMNS = ("id", "title", "publication_year", "cited_by_count", "updated
 @reads("works")
 def latest_work_versions(works: DataFrame) -> DataFrame:
     """The newest version of every work id (see ``newest_versions``)."""
-    return newest_versions(works).select(*VERSION_COLUMNS)
+    return newest_versions(works, VERSION_COLUMNS).select(*VERSION_COLUMNS)
 
 
 def write_latest_work_versions(works: DataFrame, output_path: str) -> DataFrame:

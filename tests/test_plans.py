@@ -35,3 +35,10 @@ def test_counting_years_reads_one_column(spark, data_dir):
     works = spark.read.parquet(f"{data_dir}/sf0.01/works.parquet")
     read = _scan_line(_plan(W.works_by_year(works)), "ReadSchema")
     assert "ReadSchema: struct<publication_year:int>" in read
+
+
+def test_newest_versions_read_only_needed_columns(spark, data_dir):
+    works = spark.read.parquet(f"{data_dir}/sf0.01/works.parquet")
+    read = _scan_line(_plan(W.latest_work_versions(works)), "ReadSchema")
+    assert "authorships" not in read and "abstract_inverted_index" not in read
+    assert "ReadSchema: struct<id:string,title:string,publication_year:int," in read
