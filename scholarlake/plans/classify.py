@@ -81,9 +81,9 @@ def train_topic_classifier(works: DataFrame, model_path: str) -> tuple[DataFrame
         F.count_if(F.col("is_test") & F.col("label").isNotNull()).alias("n"),
         F.count_if(F.col("is_test") & (F.col("label") == F.col("topic_id"))).alias("hits"),
     ).first()
-    majority = (
-        train.groupBy("label").count().orderBy(F.col("count").desc()).limit(1).first()["count"]
-        / max(train.count(), 1))
+    sizes = train.groupBy("label").count().agg(
+        F.max("count").alias("top"), F.sum("count").alias("all")).first()
+    majority = (sizes["top"] or 0) / max(sizes["all"] or 0, 1)
     accuracy = stats["hits"] / stats["n"] if stats["n"] else 0.0
     report = ClassifierReport(accuracy, majority, stats["n"], model_path)
     log.info("topic classifier: %s", json.dumps(report.__dict__))
