@@ -4,7 +4,7 @@ Every algorithm is a loop of joins and aggregations; each round's result is
 checkpointed to the shared checkpoint folder, which cuts the lineage (so the
 plan does not grow with the rounds) and lets a lost executor's work be read
 back instead of recomputed from the first round. Nothing is collected to
-the driver except one or two numbers per round to decide when to stop.
+Spark's driver except one or two numbers per round to decide when to stop.
 """
 
 from __future__ import annotations
