@@ -4,10 +4,13 @@ import gzip
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from scholarlake.functions.columns import project_nested
-from scholarlake.jobs.convert import drop_corrupt_column, observe_counts, read_works
+from scholarlake.jobs.convert import (
+    SnapshotConversionError, convert_snapshot, drop_corrupt_column, observe_counts, read_works,
+)
 from scholarlake.sinks.catalog import (
     create_database, materialize_table, register_table, recover_partitions, scan_parquet_table,
 )
@@ -65,3 +68,24 @@ def test_materialize_and_scan_years(spark, data_dir, tmp_path):
     materialize_table(cited, f"`{database}`.`cited`", str(tmp_path / "cited"))
     materialize_table(cited, f"`{database}`.`cited`", str(tmp_path / "cited"))   # re-runnable
     assert spark.table(f"`{database}`.`cited`").count() == cited.count()
+
+
+def test_snapshot_conversion_names_missing_entities(spark, tmp_path):
+    # A made-up snapshot: works and authors folders only.
+    for entity, line in (("works", '{"id":"W1","publication_year":2021}'),
+                         ("authors", '{"id":"A1","display_name":"Ann"}')):
+        folder = tmp_path / "src" / entity / "updated_date=2026-12-01"
+        os.makedirs(folder)
+        with gzip.open(folder / "part-0.gz", "wt") as f:
+            f.write(line + "\n")
+    with pytest.raises(FileNotFoundError):
+        convert_snapshot(spark, str(tmp_path / "empty"), str(tmp_path / "out0"),
+                         entities=("works",))
+    with pytest.raises(SnapshotConversionError) as failure:
+        convert_snapshot(spark, str(tmp_path / "src"), str(tmp_path / "out"),
+                         entities=("works", "funders", "authors"))
+    assert failure.value.problems == ["funders"]
+    report = {r.entity: (r.records, r.corrupt_records, r.status) for r in failure.value.report}
+    assert report == {"works": (1, 0, "converted"), "funders": (None, None, "missing"),
+                      "authors": (1, 0, "converted")}
+    assert spark.read.parquet(str(tmp_path / "out" / "authors")).count() == 1
