@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.operators.pairs import join_checked
-from scholarlake.session import ensure_checkpoint_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from scholarlake.session import checkpointed as _cut
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -47,13 +41,19 @@ def _differ(a: DataFrame, b: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "node",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the least node id of its component.
 
     Alternates the large-star and small-star operations (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014) until the edge set
     stops changing; then every component is a star around its least id.
-    Edges are undirected; a node without edges is its own component.
+    Edges are undirected; a node without edges is its own component. The
+    rounds grow with the logarithm of the longest path, and the loop runs
+    until nothing changes.
+
+    The least neighbour of every node is checkpointed before it is joined
+    back to the edges: both sides of that join then come straight from a
+    shuffle, and adaptive execution splits the edges of a hub.
 
     Change is first detected by a fingerprint of each round's edge set
     (row count and hash sum, no shuffle); only when two fingerprints agree
@@ -61,18 +61,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
     """
     e = _cut(_undirected(edges, src, dst))
     e_print = _fingerprint(e)
-    for _ in range(max_rounds):
+    while e_print[0]:
         both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
             e.select(F.col("v").alias("x"), F.col("u").alias("y")))
         # large star: link every larger neighbour of x to the least id around x
-        least_near = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+        least_near = _cut(both.groupBy("x").agg(F.least(F.min("y"), F.first("x")).alias("m")))
         large = (
             both.where(F.col("y") > F.col("x")).join(least_near, "x")
             .select(F.col("y").alias("a"), F.col("m").alias("b"))
         )
-        large = _undirected(large, "a", "b")
+        large = _cut(_undirected(large, "a", "b"))
         # small star: link x and its smaller neighbours to the least of them
-        least_below = large.groupBy(F.col("v").alias("x")).agg(F.min("u").alias("m"))
+        least_below = _cut(large.groupBy(F.col("v").alias("x")).agg(F.min("u").alias("m")))
         small = (
             large.select(F.col("v").alias("x"), F.col("u").alias("y"))
             .join(least_below, "x")
@@ -85,9 +85,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
         e, e_print = new, new_print
         if not changed:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    centre = e.groupBy(F.col("v").alias(node)).agg(F.min("u").alias("component"))
+    centre = _cut(e.groupBy(F.col("v").alias(node)).agg(F.min("u").alias("component")))
     return (
         nodes.select(node).where(F.col(node).isNotNull()).distinct()
         .join(centre, node, "left")

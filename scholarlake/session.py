@@ -50,6 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, its lineage dropped.
+
+    Later reads survive the loss of any executor, and a join with the result
+    starts from a plain scan, so adaptive execution can split its hot keys.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one snapshot table stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
