@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from scholarlake.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-# Words whose ids a worker remembers before it starts afresh.
+# Words whose ids a worker remembers; of twice as many, those not seen lately are forgotten.
 REMEMBERED_WORDS = 400_000
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -73,28 +73,38 @@ class OpenSequences:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(vocabulary: str):
-    """A function from texts to their ids as bytes, four little-endian bytes an id.
+    """A function from texts to their ids as bytes, four bytes an id.
 
     The vocabulary drops white space and never joins tokens across it, so a
     text's ids are those of its words in a row. Most words repeat: their ids
     are remembered, and only new words go through the tokenizer.
     """
     tokenizer = Tokenizer.from_str(vocabulary)
-    ids: dict[str, bytes] = {}
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
+
+    def learn(words: set[str]) -> None:
+        nonlocal recent, older
+        if len(recent) > REMEMBERED_WORDS:
+            recent, older = {}, recent
+        new = []
+        for word in words:
+            if word not in recent:
+                if word in older:
+                    recent[word] = older[word]
+                else:
+                    new.append(word)
+        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            recent[word] = array("I", found.ids).tobytes()
 
     def encode(texts: list[str | None]) -> Iterator[bytes]:
         for text in texts:
             words = (text or "").replace("\n", " ").split(" ")
             try:
-                yield b"".join([ids[w] for w in words])
+                yield b"".join([recent[w] for w in words])
             except KeyError:
-                new = list({w for w in words if w not in ids})
-                if len(ids) > REMEMBERED_WORDS:
-                    ids.clear()
-                    new = list(set(words))
-                for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    ids[word] = np.array(found.ids, "<u4").tobytes()
-                yield b"".join([ids[w] for w in words])
+                learn(set(words))
+                yield b"".join([recent[w] for w in words])
 
     return encode
 
