@@ -107,7 +107,7 @@ def _host_shares(evidence: DataFrame, n: int) -> DataFrame:
     hosts = checkpointed(evidence.groupBy("host").agg(_summed("text_odds", n).alias("pages"))
                          .withColumn("domain", F.substring_index("host", ".", -2))
                          .withColumn("suffix", F.substring_index("host", ".", -1)))
-    every = hosts.agg(_summed("pages", n).alias("pages")).first()["pages"] or [0.0] * n
+    every = [x or 0.0 for x in hosts.agg(_summed("pages", n).alias("pages")).first()["pages"]]
     total = sum(every) + n
     top = F.array(*[F.lit((x + 1) / total) for x in every])
     suffixes = checkpointed(hosts.groupBy("suffix").agg(_summed("pages", n).alias("s"))

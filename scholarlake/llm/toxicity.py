@@ -23,7 +23,7 @@ from scholarlake.llm.words import (
 )
 from scholarlake.session import reads
 
-BUCKETS = 1 << 15
+BUCKETS = 1 << 18
 WIDTHS = (1, 2, 3)
 # Most labelled documents that are learned from.
 SAMPLE_DOCUMENTS = 12_000
@@ -66,7 +66,7 @@ class TextNetwork:
         pooled = np.maximum(pooled, 0)
         return sigmoid(pooled @ self.parameters["out"] + self.parameters["bias"])
 
-    def learn(self, texts: list[np.ndarray], labels: np.ndarray, *, rounds: int = 16,
+    def learn(self, texts: list[np.ndarray], labels: np.ndarray, *, rounds: int = 8,
               batch: int = 32, rate: float = 0.05, keep: float = 0.5, seed: int = 2) -> None:
         """Log-loss descent; only the words that gave a filter's largest answer move.
 
