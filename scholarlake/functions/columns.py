@@ -14,7 +14,7 @@ def _no_time() -> Column:
 def updated_ts(col: str | Column = "updated_date") -> Column:
     """``updated_date`` as a timestamp: ISO date-time or date only (midnight); NULL if unreadable."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_timestamp(c)
+    return F.when(c.rlike(r"^\s*\d{4}-\d{2}-\d{2}([T ].*)?\s*$"), F.try_to_timestamp(c))
 
 
 def not_null_key(c: Column, low: Column) -> Column:

@@ -7,9 +7,9 @@ an array with a non-object in it) is one malformed record whose fields are
 all NULL. A field whose value does not fit its declared type is NULL and
 marks the record malformed; the other fields are kept.
 
-These are the rules Spark's own JSON reader applies to files in PERMISSIVE
-mode; this module applies them to a column of lines, so line tables (and
-streams of lines) get the same records with their position kept.
+A line must be strict JSON as a whole: text after the object, a second object
+or single quotes make it malformed. Files, line tables and streams of lines all
+go through this module, so the same line gives the same records everywhere.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def _first_char(line: Column) -> Column:
 
 def _valid_json(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON value of any kind."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                          {"allowSingleQuotes": "false"})
     return wrapped.isNotNull() & (F.size(wrapped) == 1)
 
 
@@ -55,12 +56,15 @@ def record_texts(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     text = F.col(line)
     first = _first_char(text)
-    elements = F.from_json(text, "array<string>")
+    elements = F.when(_valid_json(text), F.from_json(text, "array<string>"))
     objects_only = F.forall(
         elements, lambda e: e.isNotNull() & (_first_char(e) == F.lit("{")))
-    split_ok = (first == "[") & elements.isNotNull() & objects_only
+    # A string that looks like an object is still a string; the types tell them apart.
+    kinds = F.when(first == "[", F.schema_of_variant(F.try_parse_json(text)))
+    typed = F.coalesce(kinds.rlike("^ARRAY<(OBJECT|VOID)"), F.lit(True))
+    split_ok = (first == "[") & elements.isNotNull() & objects_only & typed
     shape = (
-        F.when(first == "{", F.lit("object"))
+        F.when((first == "{") & _valid_json(text), F.lit("object"))
         .when(first == "[", F.when(elements.isNull(), F.lit(MALFORMED)).otherwise(F.lit(NOT_AN_OBJECT)))
         .when(_valid_json(text), F.lit(NOT_AN_OBJECT))
         .otherwise(F.lit(MALFORMED))
@@ -83,6 +87,17 @@ def with_corrupt_column(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 
+def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The fields of ``schema`` for each row of ``record_texts``, and ``_corrupt_record``."""
+    full = with_corrupt_column(schema)
+    parsed = F.when(F.col("shape") == "object", F.from_json("record_text", full, _PERMISSIVE))
+    broken = F.when(F.col("shape") == "object", F.col("_rec").getField(CORRUPT_COLUMN)).otherwise(
+        F.col("record_text"))
+    return records.withColumn("_rec", parsed).select(
+        *[F.col("_rec").getField(f.name).alias(f.name) for f in full.fields if f.name != CORRUPT_COLUMN],
+        broken.alias(CORRUPT_COLUMN))
+
+
 def parse_records(texts: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse ``record_text`` into ``schema``'s fields and a ``status``.
 
@@ -122,7 +137,7 @@ def line_status(lines: DataFrame, schema: T.StructType, line: str = "line") -> D
     text = F.col(line)
     full = with_corrupt_column(schema)
     first = _first_char(text)
-    elements = F.from_json(text, "array<string>")
+    elements = F.when(_valid_json(text), F.from_json(text, "array<string>"))
 
     def object_status(t: Column) -> Column:
         rec = F.from_json(t, full, _PERMISSIVE)

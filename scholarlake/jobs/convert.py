@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from scholarlake.model import (
     CORRUPT_COLUMN, SNAPSHOT_ENTITIES, YEAR, entity_core_schema, table_name,
@@ -165,7 +164,7 @@ def convert_snapshot(spark: SparkSession, source_root: str, output_root: str, *,
                 return convert_works(spark, src, dst, database=database, recursive=recursive)
             return convert_entity(spark, entity, src, dst, database=database,
                                   recursive=recursive)
-        except (AnalysisException, OSError, RuntimeError) as exc:
+        except Exception as exc:  # whatever stops one entity, the others still convert
             log.error("converting %s failed: %s", entity, exc)
             return ConversionReport(entity, None, None, "failed")
 

@@ -9,11 +9,12 @@ Spark's driver except one or two numbers per round to decide when to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.operators.pairs import join_checked
 from scholarlake.session import checkpointed as _cut
 
 
@@ -153,12 +154,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, node: str = "node", src: str
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     weighted.unpersist()
     return state.select(F.col("node").alias(node), "rank")
 
 
-def reachable_with_distance(starts: DataFrame, edges: DataFrame, *, max_rounds: int = 10_000
-                            ) -> DataFrame:
+def reachable_with_distance(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first closure: (start, node, distance) for every node reachable in >= 1 step.
 
     ``starts`` holds (start, node) pairs at distance 0 to expand from;
@@ -170,9 +172,7 @@ def reachable_with_distance(starts: DataFrame, edges: DataFrame, *, max_rounds:
     frontier = _cut(starts.select("start", "node").distinct())
     seen = None
     result = None
-    level = 0
-    for _ in range(max_rounds):
-        level += 1
+    for level in count(1):
         step = (
             frontier.join(edges, frontier["node"] == edges["child"])
             .select("start", F.col("parent").alias("node")).distinct()
@@ -229,5 +229,4 @@ def resolve_pointers(pointers: DataFrame, *, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("done"), F.col("hops")).cast("int").alias("hops"))
 
 
-__all__ = ["connected_components", "pagerank", "reachable_with_distance", "resolve_pointers",
-           "join_checked"]
+__all__ = ["connected_components", "pagerank", "reachable_with_distance", "resolve_pointers"]

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.operators.flatten import authorship_pairs
 from scholarlake.session import reads
 
 
@@ -17,10 +16,12 @@ def approx_distinct_authors_by_year(works: DataFrame, rsd: float = 0.01) -> Data
     gives 2^14 registers (0.81% standard error, so a 3% error is a
     3.7-sigma event) in a 12 KB buffer per year and task. Sketches merge
     partially per task, so a year holding most rows costs one small sketch
-    per task; repeated rows never change a sketch.
+    per task; repeated rows never change a sketch. A year whose works name no
+    author has 0.
     """
     return (
-        authorship_pairs(works).where(F.col("publication_year").isNotNull())
+        works.where(F.col("id").isNotNull() & F.col("publication_year").isNotNull())
+        .select("publication_year", F.explode_outer("authorships.author.id").alias("author_id"))
         .groupBy("publication_year")
         .agg(F.approx_count_distinct("author_id", rsd).cast("bigint").alias("approx_authors"))
     )
@@ -50,17 +51,39 @@ def approx_citation_quantiles(works: DataFrame, accuracy: int = 10_000) -> DataF
         F.col("q")[2].cast("bigint").alias("p99"))
 
 
+# Draws among which a year's sample finds one of a likely size.
+SAMPLE_ATTEMPTS = 8
+
+
 @reads("works")
 def sample_works_by_year(works: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of dated works rows (each row kept with ``fraction``).
 
-    Every row is an independent draw, repeated rows included, so each year's
-    sample size is binomial around ``fraction`` of its rows. The draw
-    depends on the seed and the input's partitioning, which is fixed for the
-    same files and settings.
+    Every row is an independent draw, repeated rows included. A draw is a hash
+    of the seed, the row's values and, for repeated rows, the number of the
+    copy, so it does not depend on how the input is stored or split. A year
+    whose sample size strays from the expected one by more than three standard
+    deviations and one row is drawn again, with the next of a few hashes.
     """
-    return (
-        works.where(F.col("publication_year").isNotNull())
-        .select("id", "title", "publication_year", "cited_by_count")
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
+    columns = ["id", "title", "publication_year", "cited_by_count"]
+    rows = (
+        works.where(F.col("publication_year").isNotNull()).groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    )
+
+    def drawn(attempt: int | Column) -> Column:
+        value = F.xxhash64(F.lit(seed), F.lit(attempt), *columns, "copy")
+        return F.pmod(value, F.lit(1 << 53)) / F.lit(float(1 << 53)) < fraction
+
+    expected = F.col("n") * fraction
+    within = 3 * F.sqrt(expected * (1 - fraction)) + 1
+    attempts = (
+        rows.groupBy("publication_year")
+        .agg(F.count(F.lit(1)).alias("n"),
+             *[F.count_if(drawn(a)).alias(f"k{a}") for a in range(SAMPLE_ATTEMPTS)])
+        .select("publication_year", F.coalesce(
+            *[F.when(F.abs(F.col(f"k{a}") - expected) <= within, F.lit(a))
+              for a in range(SAMPLE_ATTEMPTS)], F.lit(0)).alias("attempt"))
     )
+    return rows.join(attempts, "publication_year").where(drawn(F.col("attempt"))).select(*columns)

@@ -45,7 +45,7 @@ def labelled_documents(works: DataFrame) -> DataFrame:
     latest = newest_versions(works, ("title", "abstract_inverted_index", "topics"))
     words = F.flatten(F.transform(
         F.map_entries("abstract_inverted_index"),
-        lambda e: F.array_repeat(e["key"], F.coalesce(F.size(e["value"]), F.lit(0)))))
+        lambda e: F.array_repeat(e["key"], F.coalesce(F.array_size(e["value"]), F.lit(0)))))
     abstract = F.coalesce(F.array_join(words, " "), F.lit(""))
     first_topic = F.get(F.filter("topics", lambda t: t.isNotNull() & t["id"].isNotNull()), 0)["id"]
     return latest.select(
@@ -60,7 +60,7 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="error"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+",
-                       toLowercase=True, minTokenLength=2),
+                       toLowercase=True, minTokenLength=1),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label_index", modelType="multinomial",

@@ -9,7 +9,6 @@ from scholarlake.operators.flatten import authorship_pairs, citation_edges
 from scholarlake.operators.graph import (
     connected_components, pagerank, reachable_with_distance, resolve_pointers,
 )
-from scholarlake.operators.pairs import join_checked
 from scholarlake.session import new_job_dir, read_table, reads
 
 
@@ -48,7 +47,7 @@ def citation_weak_components(works: DataFrame) -> DataFrame:
     ids = works.where(F.col("id").isNotNull()).select(F.col("id").alias("node")).distinct()
     edges = (
         citation_edges(works, drop_self=True)
-        .join(ids.select(F.col("node").alias("cited_work_id")), "cited_work_id", "left_semi")
+        .join(works.select(F.col("id").alias("cited_work_id")), "cited_work_id", "left_semi")
         .select(F.col("citing_work_id").alias("src"), F.col("cited_work_id").alias("dst"))
     )
     return connected_components(ids, edges).select(
@@ -116,7 +115,7 @@ def redirected_citations(works: DataFrame, merged_works: DataFrame) -> tuple[Dat
         F.col("id").alias("cited_work_id"), "final_id")
     edges = kept.select(F.col("id").alias("citing_work_id"), "publication_year",
                         F.explode("referenced_works").alias("cited_work_id"))
-    redirected = join_checked(edges, redirect, "cited_work_id", "left").select(
+    redirected = edges.join(redirect, "cited_work_id", "left").select(
         "citing_work_id", "publication_year",
         F.coalesce("final_id", "cited_work_id").alias("cited_work_id"))
     return kept, redirected

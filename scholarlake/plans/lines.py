@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scholarlake.functions.lines import (
     BLANK, OK, line_status, parse_lines, record_texts,
@@ -22,9 +23,28 @@ def works_records(work_lines: DataFrame) -> DataFrame:
     return parse_lines(work_lines, works_core_schema())
 
 
-def clean_works_records(work_lines: DataFrame) -> DataFrame:
-    """Well-formed works records with a non-null id (the usable updates)."""
-    return works_records(work_lines).where((F.col("status") == OK) & F.col("id").isNotNull())
+def extra_fields(work_lines: DataFrame) -> T.StructType:
+    """Top-level fields that records carry beyond the core ones, as strings of their JSON.
+
+    A field of a single record counts. Plain strings keep their text.
+    """
+    names = (
+        record_texts(work_lines).where(F.col("shape") == "object")
+        .select(F.explode(F.json_object_keys("record_text")).alias("name")).distinct()
+        .where(~F.col("name").isin(works_core_schema().fieldNames())).orderBy("name")
+    )
+    return T.StructType([T.StructField(r["name"], T.StringType()) for r in names.collect()])
+
+
+def clean_works_records(work_lines: DataFrame, *, every_field: bool = False) -> DataFrame:
+    """Well-formed works records with a non-null id (the usable updates).
+
+    With ``every_field``, fields beyond the core ones are kept too.
+    """
+    schema = works_core_schema()
+    if every_field:
+        schema = T.StructType(schema.fields + extra_fields(work_lines).fields)
+    return parse_lines(work_lines, schema).where((F.col("status") == OK) & F.col("id").isNotNull())
 
 
 @reads("work_lines")

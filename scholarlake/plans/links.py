@@ -60,7 +60,7 @@ def link_row_counts(works: DataFrame) -> DataFrame:
     sum of the array sizes (a NULL array counts 0); no table is unnested.
     """
     totals = works.agg(*[
-        F.coalesce(F.sum(F.coalesce(F.size(spec.array), F.lit(0))), F.lit(0))
+        F.coalesce(F.sum(F.coalesce(F.array_size(spec.array), F.lit(0))), F.lit(0))
         .cast("bigint").alias(spec.name) for spec in LINK_TABLES])
     stacked = ", ".join(f"'{spec.name}', `{spec.name}`" for spec in LINK_TABLES)
     return totals.select(F.expr(f"stack({len(LINK_TABLES)}, {stacked}) AS (tbl, rows)"))

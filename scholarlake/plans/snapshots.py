@@ -38,7 +38,7 @@ def upsert_candidates(works: DataFrame, work_lines: DataFrame) -> DataFrame:
     """Previous rows and next-snapshot records with a non-null id, tagged by origin."""
     previous = works.where(F.col("id").isNotNull()).withColumn("origin", F.lit("previous"))
     nxt = (
-        clean_works_records(work_lines)
+        clean_works_records(work_lines, every_field=True)
         .drop("path", "line_no", "line", "arrived_at", "status")
         .withColumn("origin", F.lit("next"))
     )

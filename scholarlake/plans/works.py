@@ -257,7 +257,7 @@ def abstract_word_search(works: DataFrame, word: str = "neural") -> DataFrame:
         F.filter(F.map_entries("abstract_inverted_index"),
                  lambda e: F.lower(e["key"]) == F.lit(target)),
         F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.coalesce(F.size(e["value"]), F.lit(0)).cast("bigint"))
+        lambda acc, e: acc + F.coalesce(F.array_size(e["value"]), F.lit(0)).cast("bigint"))
     matched = F.exists(F.map_keys("abstract_inverted_index"),
                        lambda k: F.lower(k) == F.lit(target))
     return (

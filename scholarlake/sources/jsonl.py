@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from scholarlake.functions.lines import with_corrupt_column
+from scholarlake.functions.lines import record_texts, typed_records
 from scholarlake.model import CORRUPT_COLUMN
 
 
@@ -32,24 +32,20 @@ def jsonl_path(source_path: str, recursive: bool = False) -> str:
     return source_path if recursive else f"{source_path}/*/*.gz"
 
 
-def infer_schema(spark: SparkSession, source_path: str, *, recursive: bool = False,
-                 sampling_ratio: float = 1.0) -> T.StructType:
+def infer_schema(spark: SparkSession, source_path: str, *,
+                 recursive: bool = False) -> T.StructType:
     """The one nested schema covering every record of the files.
 
     Spark's JSON inference widens conflicts (integer with fraction gives
     double; any other mix gives string), types an always-empty array as
     array<string> and ignores malformed lines. It runs case-sensitively, so
-    keys that differ only in case stay apart; ``sampling_ratio`` below 1
-    trades exactness for a cheaper pass on very large inputs. The
-    case-sensitive setting lives in a child session (same cluster, own
+    keys that differ only in case stay apart, and reads every record, since a
+    field of a single record counts. The case-sensitive setting lives in a child session (same cluster, own
     settings), so concurrent jobs of the caller's session are unaffected.
     """
     inferring = spark.newSession()
     inferring.conf.set("spark.sql.caseSensitive", "true")
-    schema = (
-        _reader(inferring, recursive).option("samplingRatio", str(sampling_ratio))
-        .json(jsonl_path(source_path, recursive)).schema
-    )
+    schema = _reader(inferring, recursive).json(jsonl_path(source_path, recursive)).schema
     return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
 
 
@@ -84,12 +80,11 @@ def scan_jsonl_gz(spark: SparkSession, source_path: str, schema: T.StructType, *
     """Records of the files read with ``schema``, malformed lines kept.
 
     A malformed line is a row of NULLs whose text is in ``_corrupt_record``;
-    a value of the wrong type is NULL and its line's text lands there too.
+    a value of the wrong type is NULL and its record's text lands there too.
+    Lines become records by the rules of ``record_texts``, as in line tables.
     """
-    return (
-        _reader(spark, recursive).schema(with_corrupt_column(schema))
-        .json(jsonl_path(source_path, recursive))
-    )
+    lines = _reader(spark, recursive).text(jsonl_path(source_path, recursive))
+    return typed_records(record_texts(lines, "value"), schema)
 
 
 def _type_name(dtype: T.DataType) -> str:

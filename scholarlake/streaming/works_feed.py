@@ -64,7 +64,7 @@ class StreamRun:
 def read_works_stream(spark: SparkSession, source_path: str, *,
                       schema: T.StructType | None = None,
                       max_files_per_trigger: int = 16,
-                      max_file_age: str = "365d") -> DataFrame:
+                      max_file_age: str = "36500d") -> DataFrame:
     """Records of newly landed works files, malformed lines kept in ``_corrupt_record``.
 
     Files are taken oldest first, at most ``max_files_per_trigger`` per batch.
@@ -86,7 +86,7 @@ def read_works_stream(spark: SparkSession, source_path: str, *,
 
 def read_clean_records_stream(spark: SparkSession, source_path: str, *,
                               max_files_per_trigger: int = 16,
-                              max_file_age: str = "365d") -> DataFrame:
+                              max_file_age: str = "36500d") -> DataFrame:
     """Well-formed works records with an id, from newly landed files read as text lines.
 
     Each line is parsed with the full works schema whatever columns the

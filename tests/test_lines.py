@@ -1,10 +1,13 @@
 """Line parsing checked against a plain-Python reading of the same lines."""
 
+import gzip
 import json
+import os
 from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from scholarlake.plans import lines as P
 
@@ -120,3 +123,43 @@ def test_edge_lines(spark):
     assert reasons == {2: "blank", 3: "blank", 4: "not_an_object", 5: "not_an_object",
                        8: "type_mismatch", 9: "malformed", 10: "not_an_object",
                        12: "not_an_object"}
+
+
+# Deliberately malformed lines, made up for the test, and the clean and malformed records of each.
+STRICT_LINES = [
+    ('{"id":"W1"}', 1, 0),
+    ('{"id":"W2"} trailing text', 0, 1),
+    ("{'id':'W3'}", 0, 1),
+    ('{"id":"W4"}{"id":"W5"}', 0, 1),
+    ('[{"id":"W6"},{"id":"W7"}]', 2, 0),
+    ('[{"id":"W8"},3]', 0, 1),
+    ('["{}"]', 0, 1),
+]
+
+
+def test_files_and_line_tables_share_one_record_rule(spark, scratch):
+    from scholarlake.model import CORRUPT_COLUMN, works_core_schema
+    from scholarlake.sources.jsonl import scan_jsonl_gz
+
+    for n, (line, clean, malformed) in enumerate(STRICT_LINES):
+        os.makedirs(f"{scratch}/{n}/day")
+        with gzip.open(f"{scratch}/{n}/day/part.gz", "wt") as file:
+            file.write(line + "\n")
+        rows = scan_jsonl_gz(spark, f"{scratch}/{n}", works_core_schema()).collect()
+        bad = [r for r in rows if r[CORRUPT_COLUMN] is not None]
+        assert (len(rows) - len(bad), len(bad)) == (clean, malformed), line
+        table = spark.createDataFrame([("p", 1, line)], "path string, line_no long, line string")
+        status = [r["status"] for r in P.works_records(table).collect()]
+        assert (status.count("ok"), len(status) - status.count("ok")) == (clean, malformed), line
+
+
+def test_merge_keeps_fields_that_only_new_records_carry(spark):
+    from scholarlake.plans.snapshots import merge_by_id
+
+    works = spark.createDataFrame([("W1", "Old", 3, "2026-01-01")],
+                                  "id string, title string, cited_by_count long, updated_date string")
+    works = works.withColumn("publication_year", F.lit(2020))
+    table = spark.createDataFrame(
+        [("p", 1, '{"id":"W1","title":"New","updated_date":"2026-02-01","note":"kept"}')],
+        "path string, line_no long, line string").withColumn("arrived_at", F.current_timestamp())
+    assert [(r["title"], r["note"]) for r in merge_by_id(works, table).collect()] == [("New", "kept")]
