@@ -38,4 +38,26 @@ def normalized_key(col: Column) -> Column:
     return _normalize_key(col)
 
 
+def name_key_value(name: str | None) -> str | None:
+    """First initial and last word of a name, without case and accents; None if it has no word.
+
+    "Last, First" is read as "First Last"; a single word is the key itself.
+    """
+    folded = "".join(c for c in unicodedata.normalize("NFKD", name or "")
+                     if not unicodedata.category(c).startswith("M")).lower()
+    last, comma, first = folded.partition(",")
+    words = (f"{first} {last}" if comma else folded).split()
+    return f"{words[0][0]} {words[-1]}" if len(words) > 1 else words[0] if words else None
+
+
+@pandas_udf(T.StringType())
+def _name_key(names: pd.Series) -> pd.Series:
+    return names.map(name_key_value)
+
+
+def name_key(col: Column) -> Column:
+    """Key that spelling variants of a person's name share (see ``name_key_value``)."""
+    return _name_key(col)
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

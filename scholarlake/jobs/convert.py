@@ -22,7 +22,7 @@ from scholarlake.model import (
 from scholarlake.sinks.catalog import (
     create_database, partition_schema, recover_partitions, register_table,
 )
-from scholarlake.sinks.parquet import repartition_by_entity, write_parquet, write_partitioned
+from scholarlake.sinks.parquet import rebalanced, write_parquet, write_partitioned
 from scholarlake.sources.jsonl import infer_schema, jsonl_path, overlay_schema, scan_jsonl_gz
 
 log = logging.getLogger(__name__)
@@ -69,9 +69,11 @@ def drop_corrupt_column(df: DataFrame) -> DataFrame:
 def read_works(spark: SparkSession, source_path: str, *, schema: T.StructType | None = None,
                recursive: bool = False) -> DataFrame:
     """Works records of the files with the core types overlaid, malformed text kept."""
-    inferred = schema if schema is not None else infer_schema(spark, source_path, recursive=recursive)
-    return scan_jsonl_gz(spark, source_path, overlay_schema(inferred, works_core_schema()),
-                         recursive=recursive)
+    core = works_core_schema()
+    if schema is None:
+        keyed_by_data = [f.name for f in core if isinstance(f.dataType, T.MapType)]
+        schema = infer_schema(spark, source_path, recursive=recursive, skip=keyed_by_data)
+    return scan_jsonl_gz(spark, source_path, overlay_schema(schema, core), recursive=recursive)
 
 
 def convert_works(spark: SparkSession, source_path: str, output_path: str, *,
@@ -110,7 +112,7 @@ def convert_entity(spark: SparkSession, entity: str, source_path: str, output_pa
                         recursive=recursive)
     counted, obs = observe_counts(raw, f"convert_{table_name(entity)}")
     out = drop_corrupt_column(counted)
-    write_parquet(repartition_by_entity(out, entity), output_path)
+    write_parquet(rebalanced(out), output_path)
     metrics = obs.get
     report = ConversionReport(entity, metrics["records"], metrics["corrupt_records"], "converted")
     if report.corrupt_records:

@@ -11,7 +11,7 @@ from scholarlake.model import LINK_TABLES, YEAR, table_name
 from scholarlake.operators.flatten import link_table
 from scholarlake.plans.snapshots import merge_by_id
 from scholarlake.sinks.catalog import (
-    add_partition, create_database, partition_schema, recover_partitions, register_table,
+    add_partition, create_database, materialize_table, partition_schema, recover_partitions, register_table,
 )
 from scholarlake.session import new_job_dir, read_table
 from scholarlake.sinks.parquet import write_parquet, write_partitioned
@@ -73,11 +73,11 @@ def flatten_works(spark: SparkSession, works: DataFrame, output_root: str,
         obs = Observation(spec.name)
         table = link_table(works, spec).observe(obs, F.count(F.lit(1)).alias("rows"))
         location = f"{output_root}/{spec.name}"
-        write_parquet(table, location)
-        counts.append((spec.name, obs.get["rows"]))
         if database:
-            register_table(spark, database, spec.name, location,
-                           schema=link_table(works, spec).schema, replace=True)
+            materialize_table(table, f"`{database}`.`{spec.name}`", location)
+        else:
+            write_parquet(table, location)
+        counts.append((spec.name, obs.get["rows"]))
     return spark.createDataFrame(counts, "tbl string, rows bigint")
 
 
@@ -128,7 +128,7 @@ def refresh_snapshot(spark: SparkSession, database: str, work_lines: DataFrame,
 
 def _flatten_works_run(spark: SparkSession, root: str) -> DataFrame:
     return flatten_works(spark, read_table(spark, root, "works"), new_job_dir(spark, "links"),
-                         database="scholarly")
+                         database=f"links_{uuid.uuid4().hex[:8]}")
 
 
 flatten_works.run = _flatten_works_run

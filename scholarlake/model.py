@@ -51,32 +51,6 @@ def entity_core_schema() -> T.StructType:
 CORRUPT_COLUMN = "_corrupt_record"
 YEAR = "publication_year"
 
-# Output partition counts per entity folder, sized to the entity's volume;
-# an entity not listed here gets DEFAULT_PARTITIONS.
-ENTITY_PARTITIONS = {
-    "authors": 100,
-    "institutions": 20,
-    "sources": 20,
-    "publishers": 10,
-    "topics": 10,
-    "funders": 10,
-    "domains": 1,
-    "fields": 1,
-    "subfields": 5,
-    "awards": 1,
-    "concepts": 10,
-    "continents": 1,
-    "countries": 1,
-    "institution-types": 1,
-    "keywords": 10,
-    "languages": 1,
-    "licenses": 1,
-    "sdgs": 1,
-    "source-types": 1,
-    "work-types": 1,
-}
-DEFAULT_PARTITIONS = 20
-
 # The 21 entity folders a snapshot conversion handles, works first.
 SNAPSHOT_ENTITIES = (
     "works", "authors", "institutions", "sources", "publishers", "topics", "funders",

@@ -100,8 +100,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, node: str = "node", src: str
     """(node, rank): PageRank by power iteration until the L1 change is below ``tol``.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/outdeg(u) + D/N), D the
-    rank held by nodes without out-edges. Edges are distinct and self-loops
-    dropped; an edge end missing from ``nodes`` is ignored.
+    rank held by nodes without out-edges. Repeated edges count once and
+    self-loops not at all; every end of an edge must be among ``nodes``.
 
     The weighted edges are checkpointed once, then hash-partitioned by
     source and cached; a cached plan keeps its partitioning, so each round's
@@ -119,13 +119,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, node: str = "node", src: str
     n = v.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double").withColumnRenamed("node", node)
-    e = (
+    e = _cut(
         edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-        .where(F.col("src") != F.col("dst")).distinct()
-        .join(v.select(F.col("node").alias("src")), "src", "left_semi")
-        .join(v.select(F.col("node").alias("dst")), "dst", "left_semi")
-    )
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+        .where(F.col("src") != F.col("dst")).distinct())
+    outdeg = _cut(e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
     weighted = _cut(
         e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
     weighted = weighted.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scholarlake.functions.text import normalized_key
+from scholarlake.functions.text import name_key, normalized_key
 from scholarlake.operators.flatten import authorship_pairs
 from scholarlake.operators.pairs import pair_counts
 from scholarlake.plans.works import work_year_and_citations
@@ -208,3 +208,24 @@ r AS (SELECT institution_id,
              author_id, works FROM s)
 SELECT * FROM r WHERE rank <= 3
 """
+
+
+@reads("authors")
+def author_alias_groups(authors: DataFrame) -> DataFrame:
+    """Author ids that share a name key with other ids: candidates for the same person."""
+    keys = (
+        authors.where("id is not null and display_name is not null")
+        .select(F.col("id").alias("author_id"), name_key(F.col("display_name")).alias("name_key"))
+        .where("name_key is not null").distinct()
+    )
+    shared = keys.groupBy("name_key").agg(F.count(F.lit(1)).alias("authors")).where("authors > 1")
+    return keys.join(shared, "name_key").select("author_id", "name_key", "authors")
+
+
+AUTHORS_OF_HIGHLY_CITED_WORKS_SQL = """
+SELECT author_id, count(DISTINCT id) AS highly_cited_works
+FROM (SELECT id, a.author.id AS author_id
+      FROM (SELECT id, {explode}(authorships) AS a FROM works
+            WHERE id IS NOT NULL AND cited_by_count > 1000) AS t) AS u
+WHERE author_id IS NOT NULL GROUP BY author_id
+"""

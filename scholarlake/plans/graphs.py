@@ -9,17 +9,16 @@ from scholarlake.operators.flatten import authorship_pairs, citation_edges
 from scholarlake.operators.graph import (
     connected_components, pagerank, reachable_with_distance, resolve_pointers,
 )
-from scholarlake.session import new_job_dir, read_table, reads
+from scholarlake.session import checkpointed, new_job_dir, read_table, reads
 
 
 @reads("works")
 def citation_pagerank(works: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of every work id and every cited id over distinct citation edges."""
-    edges = citation_edges(works, drop_self=True)
+    edges = checkpointed(citation_edges(works, drop_self=True))
     nodes = (
         works.where(F.col("id").isNotNull()).select(F.col("id").alias("node"))
         .unionByName(edges.select(F.col("cited_work_id").alias("node")))
-        .distinct()
     )
     ranks = pagerank(nodes, edges, src="citing_work_id", dst="cited_work_id", damping=damping)
     return ranks.select(F.col("node").alias("work_id"), "rank")

@@ -16,6 +16,7 @@ from scholarlake.functions.lines import (
 )
 from scholarlake.model import works_core_schema
 from scholarlake.session import new_job_dir, read_table, reads
+from scholarlake.sources.shapes import WIDE_INTEGER, leaf_fields
 
 
 def works_records(work_lines: DataFrame) -> DataFrame:
@@ -47,6 +48,13 @@ def clean_works_records(work_lines: DataFrame, *, every_field: bool = False) ->
     return parse_lines(work_lines, schema).where((F.col("status") == OK) & F.col("id").isNotNull())
 
 
+@reads("work_lines")
+def infer_works_schema(work_lines: DataFrame) -> DataFrame:
+    """Path and type of every leaf field that occurs in a works record."""
+    return leaf_fields(record_texts(work_lines)).select(
+        F.array_join("keys", ".").alias("path"), F.replace("type", F.lit(WIDE_INTEGER), F.lit("bigint")).alias("type"))
+
+
 @reads("work_lines")
 def parse_work_lines(work_lines: DataFrame) -> DataFrame:
     """One typed row per record, malformed ones kept as flagged NULL rows."""

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scholarlake.functions.columns import newest_version_key, squash_spaces
+from scholarlake.functions.columns import newest_version_key, project_nested, squash_spaces
 from scholarlake.functions.text import normalized_key
 from scholarlake.session import new_job_dir, read_table, reads
 from scholarlake.sinks.parquet import write_parquet
@@ -305,15 +305,14 @@ def preview_works(works: DataFrame, n: int = 5) -> DataFrame:
 @reads("works")
 def works_primary_location(works: DataFrame) -> DataFrame:
     """The nested primary location as plain columns, one row per works row."""
-    loc = F.col("primary_location")
-    return works.select(
-        F.col("id").alias("work_id"),
-        loc["source"]["id"].alias("source_id"),
-        loc["source"]["display_name"].alias("source_name"),
-        loc["is_oa"].alias("is_oa"),
-        loc["landing_page_url"].alias("landing_page_url"),
-        loc["pdf_url"].alias("pdf_url"),
-    )
+    return project_nested(works, {
+        "work_id": "id",
+        "source_id": "primary_location.source.id",
+        "source_name": "primary_location.source.display_name",
+        "is_oa": "primary_location.is_oa",
+        "landing_page_url": "primary_location.landing_page_url",
+        "pdf_url": "primary_location.pdf_url",
+    })
 
 
 WORKS_PRIMARY_LOCATION_SQL = """

@@ -84,6 +84,18 @@ def materialize_table(df: DataFrame, full_table: str, location: str) -> None:
 
 
 def run_sql(spark: SparkSession, database: str, sql: str, args: dict | None = None) -> DataFrame:
-    """Run a caller's SQL with ``database`` as the current database."""
+    """Run a caller's SQL with ``database`` as the current database during the call."""
+    before = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
-    return spark.sql(sql, args=args)
+    try:
+        return spark.sql(sql, args=args)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def store_query_result(spark: SparkSession, database: str, sql: str, table: str,
+                       location: str) -> DataFrame:
+    """Store the rows of a SQL statement over ``database`` as its table ``table``, and read it back."""
+    full = f"{_q(database)}.{_q(table)}"
+    materialize_table(run_sql(spark, database, sql), full, location)
+    return scan_parquet_table(spark, full)

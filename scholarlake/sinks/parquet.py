@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scholarlake.model import DEFAULT_PARTITIONS, ENTITY_PARTITIONS, YEAR
+from scholarlake.model import YEAR
 
 
-def repartition_by_entity(df: DataFrame, entity: str) -> DataFrame:
-    """Spread rows over the entity's partition count (file count of the write)."""
-    return df.repartition(ENTITY_PARTITIONS.get(entity, DEFAULT_PARTITIONS))
+def rebalanced(df: DataFrame) -> DataFrame:
+    """Rows dealt into partitions of the advisory size, so files are few and even at any volume."""
+    return df.hint("rebalance")
 
 
 def write_parquet(df: DataFrame, output_path: str) -> None:

@@ -8,22 +8,20 @@ Folder names of the form ``key=value`` do not become columns.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from scholarlake.functions.lines import record_texts, typed_records
 from scholarlake.model import CORRUPT_COLUMN
+from scholarlake.sources.shapes import leaf_fields, struct_of
 
 
 def _reader(spark: SparkSession, recursive: bool):
-    reader = (
-        spark.read.option("multiLine", "false")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-    )
     if recursive:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz")
-    return reader
+        return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz")
+    return spark.read
 
 
 def jsonl_path(source_path: str, recursive: bool = False) -> str:
@@ -32,21 +30,18 @@ def jsonl_path(source_path: str, recursive: bool = False) -> str:
     return source_path if recursive else f"{source_path}/*/*.gz"
 
 
-def infer_schema(spark: SparkSession, source_path: str, *,
-                 recursive: bool = False) -> T.StructType:
+def infer_schema(spark: SparkSession, source_path: str, *, recursive: bool = False,
+                 skip: Collection[str] = ()) -> T.StructType:
     """The one nested schema covering every record of the files.
 
-    Spark's JSON inference widens conflicts (integer with fraction gives
-    double; any other mix gives string), types an always-empty array as
-    array<string> and ignores malformed lines. It runs case-sensitively, so
-    keys that differ only in case stay apart, and reads every record, since a
-    field of a single record counts. The case-sensitive setting lives in a child session (same cluster, own
-    settings), so concurrent jobs of the caller's session are unaffected.
+    Every record is read, since a field of a single record counts; malformed
+    lines are ignored. See ``leaf_fields`` for how conflicts are settled. Name
+    top-level fields whose keys are data in ``skip``: they are left out, and the
+    schema that reaches Spark's driver does not grow with their keys.
     """
-    inferring = spark.newSession()
-    inferring.conf.set("spark.sql.caseSensitive", "true")
-    schema = _reader(inferring, recursive).json(jsonl_path(source_path, recursive)).schema
-    return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
+    lines = _reader(spark, recursive).text(jsonl_path(source_path, recursive))
+    leaves = leaf_fields(record_texts(lines, "value"), skip)
+    return struct_of([(r["keys"], r["type"]) for r in leaves.collect()])
 
 
 def _overlay_type(inferred: T.DataType, core: T.DataType) -> T.DataType:
@@ -86,31 +81,3 @@ def scan_jsonl_gz(spark: SparkSession, source_path: str, schema: T.StructType, *
     lines = _reader(spark, recursive).text(jsonl_path(source_path, recursive))
     return typed_records(record_texts(lines, "value"), schema)
 
-
-def _type_name(dtype: T.DataType) -> str:
-    if isinstance(dtype, T.ArrayType):
-        return f"array<{_type_name(dtype.elementType)}>"
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return "bigint"
-    if isinstance(dtype, T.DecimalType):
-        return "bigint" if dtype.scale == 0 else "double"
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return "double"
-    if isinstance(dtype, T.BooleanType):
-        return "boolean"
-    return "string"
-
-
-def leaf_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
-    """(path, type) of every leaf field; ``[]`` marks an array of objects."""
-    out: list[tuple[str, str]] = []
-    for f in schema.fields:
-        path = f"{prefix}{f.name}"
-        dtype = f.dataType
-        if isinstance(dtype, T.StructType):
-            out += leaf_paths(dtype, path + ".")
-        elif isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
-            out += leaf_paths(dtype.elementType, path + "[].")
-        else:
-            out.append((path, _type_name(dtype)))
-    return out

@@ -2,8 +2,8 @@
 
 New gzipped JSON Lines files appear in the update folders of a works source
 (``<source>/<updated_date=...>/<file>.gz``). Each job reads them with Spark's
-file source, oldest file first, parses them with the fixed works schema (no
-inference per batch) and keeps its progress in a checkpoint folder, so a
+text source, oldest file first, parses each line like the batch jobs with the
+fixed works schema (no inference per batch) and keeps its progress in a checkpoint folder, so a
 stopped job resumes where it left off.
 
 Every sink is idempotent by batch id: a batch replayed after a failure
@@ -15,7 +15,8 @@ written twice.
 - ``updates_per_day_stream`` counts well-formed records per calendar day of
   their update time; no watermark, so a file landing days late still counts.
 - ``latest_work_state_stream`` keeps the newest version of every work id in
-  the state store and upserts changed ids into a table bucketed by id.
+  the state store and writes the changed ids of each batch to a table keyed by
+  id, of which readers see the latest row of each id.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from scholarlake.functions.columns import newest_version_key, updated_ts
-from scholarlake.functions.lines import with_corrupt_column
+from scholarlake.functions.lines import record_texts, typed_records
 from scholarlake.model import CORRUPT_COLUMN, YEAR, works_core_schema
 from scholarlake.plans.lines import clean_works_records
 from scholarlake.session import ensure_checkpoint_dir
@@ -38,17 +39,12 @@ log = logging.getLogger(__name__)
 
 # Partition column holding the id of the stream batch that wrote a row.
 BATCH_COLUMN = "ingest_batch"
-# Number of id buckets of the latest-state table; a batch rewrites only the
-# buckets its ids fall in.
-STATE_BUCKETS = 64
 
 STATE_COLUMNS = ("id", "title", "publication_year", "cited_by_count", "updated_date")
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-# Spark's default state store keeps every key in executor memory; the RocksDB
-# one keeps keys on local disk with a bounded cache, for state as large as
-# one row per work.
-IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+# Keeps keys on local disk with a bounded cache, for state as large as one row
+# per work; Spark's default store holds every key in executor memory.
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -61,39 +57,16 @@ class StreamRun:
     processing_time: str = "10 seconds"
 
 
-def read_works_stream(spark: SparkSession, source_path: str, *,
-                      schema: T.StructType | None = None,
-                      max_files_per_trigger: int = 16,
+def read_lines_stream(spark: SparkSession, source_path: str, *, max_files_per_trigger: int = 16,
                       max_file_age: str = "36500d") -> DataFrame:
-    """Records of newly landed works files, malformed lines kept in ``_corrupt_record``.
+    """The text lines of newly landed works files, as column ``line``.
 
     Files are taken oldest first, at most ``max_files_per_trigger`` per batch.
     A file stamped up to ``max_file_age`` before the newest one seen is still
     read (Spark's default of a week would skip folders that land late); the
     source remembers that long a window of file names.
     """
-    schema = with_corrupt_column(schema if schema is not None else works_core_schema())
     return (
-        spark.readStream.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .option("latestFirst", "false")
-        .option("maxFileAge", max_file_age)
-        .json(f"{source_path.rstrip('/')}/*/*.gz")
-    )
-
-
-def read_clean_records_stream(spark: SparkSession, source_path: str, *,
-                              max_files_per_trigger: int = 16,
-                              max_file_age: str = "36500d") -> DataFrame:
-    """Well-formed works records with an id, from newly landed files read as text lines.
-
-    Each line is parsed with the full works schema whatever columns the
-    query uses later; the JSON file source parses only the columns a query
-    reads, so a wrong-typed value in an unused field would pass as clean.
-    """
-    lines = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("latestFirst", "false")
@@ -101,7 +74,6 @@ def read_clean_records_stream(spark: SparkSession, source_path: str, *,
         .load(f"{source_path.rstrip('/')}/*/*.gz")
         .select(F.col("value").alias("line"))
     )
-    return clean_works_records(lines)
 
 
 def _start(writer, run: StreamRun) -> StreamingQuery:
@@ -126,8 +98,8 @@ def convert_works_stream(spark: SparkSession, source_path: str, table_path: str,
     """
     ensure_checkpoint_dir(spark)
     table_path = table_path.rstrip("/")
-    records = read_works_stream(spark, source_path, schema=schema,
-                                max_files_per_trigger=run.max_files_per_trigger)
+    lines = read_lines_stream(spark, source_path, max_files_per_trigger=run.max_files_per_trigger)
+    records = typed_records(record_texts(lines), schema if schema is not None else works_core_schema())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -184,8 +156,8 @@ def updates_per_day_stream(spark: SparkSession, source_path: str, result_path: s
     which is also what makes a replayed batch harmless.
     """
     ensure_checkpoint_dir(spark)
-    records = read_clean_records_stream(spark, source_path,
-                                        max_files_per_trigger=run.max_files_per_trigger)
+    records = clean_works_records(read_lines_stream(
+        spark, source_path, max_files_per_trigger=run.max_files_per_trigger))
     per_day = (
         records
         .select(F.to_date(updated_ts()).alias("day"))
@@ -205,30 +177,25 @@ def updates_per_day_stream(spark: SparkSession, source_path: str, result_path: s
 
 # --- newest version per work -------------------------------------------------------------
 
-def _bucket(col: str = "id") -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(STATE_BUCKETS)).cast("int")
-
-
 def latest_work_state_stream(spark: SparkSession, source_path: str, table_path: str,
-                             checkpoint_path: str, *, run: StreamRun = StreamRun()
-                             ) -> StreamingQuery:
+                             checkpoint_path: str, *, run: StreamRun = StreamRun(),
+                             state_store: str = ROCKSDB_STATE) -> StreamingQuery:
     """Keep the newest version of every work id in ``table_path`` as files land.
 
     The state store holds, per id, the greatest (version key, record) seen;
     ``update`` mode emits only ids whose newest version changed in a batch.
-    Those rows are merged into the table copy-on-write: only the id buckets
-    they touch are rewritten, each from its old rows minus the changed ids
-    plus the new rows. Applying a batch twice gives the same table.
+    Those rows alone are written, to a folder of the batch, which a replay
+    replaces whole. Rows of earlier batches are never touched, so a failed
+    write loses nothing. ``read_latest_state`` gives the table without its
+    replaced rows; write its result elsewhere to keep a compact copy.
 
-    Unless the session names a state store, the RocksDB one is used; the
-    choice is recorded in the checkpoint, so a restart keeps it.
+    ``state_store`` is the class that holds the state, recorded in the
+    checkpoint; the session's own setting stays as it is.
     """
     ensure_checkpoint_dir(spark)
-    if spark.conf.get(STATE_STORE_KEY, IN_MEMORY_STATE) == IN_MEMORY_STATE:
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE)
     table_path = table_path.rstrip("/")
-    records = read_clean_records_stream(spark, source_path,
-                                        max_files_per_trigger=run.max_files_per_trigger)
+    records = clean_works_records(read_lines_stream(
+        spark, source_path, max_files_per_trigger=run.max_files_per_trigger))
     payload = F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "id"])
     newest = (
         records
@@ -238,42 +205,27 @@ def latest_work_state_stream(spark: SparkSession, source_path: str, table_path:
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changed = batch.withColumn("bucket", _bucket()).persist()
-        buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-        if not buckets:
-            changed.unpersist()
-            return
-        merged = changed
-        if _table_exists(session, table_path):
-            old = (
-                session.read.parquet(table_path).where(F.col("bucket").isin(buckets))
-                .join(changed.select("id"), "id", "left_anti")
-            )
-            merged = old.unionByName(changed)
-        # Cut the lineage to the files about to be replaced before overwriting them.
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.repartition("bucket").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(table_path)
-        )
-        changed.unpersist()
+        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
 
     writer = (
         newest.writeStream.outputMode("update").foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _start(writer, run)
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, state_store)
+    try:
+        return _start(writer, run)  # the query takes a copy of the settings
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
 
 
 def read_latest_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest known version of every work id, without the bucket column."""
-    return spark.read.parquet(table_path).select(*STATE_COLUMNS)
+    """The newest known version of every work id: its row from the latest batch that has one."""
+    rest = [c for c in STATE_COLUMNS if c != "id"]
+    return (
+        spark.read.parquet(table_path).groupBy("id")
+        .agg(F.max_by(F.struct(*rest), BATCH_COLUMN).alias("last")).select("id", "last.*")
+    )

@@ -2,6 +2,7 @@ import pytest
 
 from scholarlake.plans import authors as A
 from scholarlake.plans import citations as C
+from scholarlake.plans import impact as M
 from scholarlake.plans import institutions as I
 
 from .oracle import assert_same_rows, duckdb_over
@@ -30,6 +31,8 @@ CASES = [
     (I.funder_award_counts, I.FUNDER_AWARD_COUNTS_SQL),
     (I.topic_trends_by_year, I.TOPIC_TRENDS_BY_YEAR_SQL),
     (I.concept_cooccurrence, I.CONCEPT_COOCCURRENCE_SQL),
+    (M.source_impact_factor, M.SOURCE_IMPACT_FACTOR_SQL),
+    (M.field_normalized_citations, M.FIELD_NORMALIZED_CITATIONS_SQL),
 ]
 
 
@@ -38,3 +41,13 @@ CASES = [
 def test_matches_sql(spark, data_dir, sf, query, sql):
     folder = f"{data_dir}/{sf}"
     assert_same_rows(query.run(spark, folder), duckdb_over(folder), sql)
+
+
+def test_spelling_variants_of_a_name_meet(spark):
+    # Names made up for the test.
+    names = [("1", "Kara Ober"), ("2", "K. OBER"), ("3", "Óber,  K."), ("4", "Plato"), ("5", "plató"),
+             ("6", "Li Wu"), ("7", None), ("8", " "), ("9", ","), ("1", "Kara Ober")]
+    authors = spark.createDataFrame(names, "id string, display_name string")
+    got = sorted(tuple(r) for r in A.author_alias_groups(authors).collect())
+    assert got == [("1", "k ober", 3), ("2", "k ober", 3), ("3", "k ober", 3),
+                   ("4", "plato", 2), ("5", "plato", 2)]

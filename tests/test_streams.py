@@ -71,6 +71,21 @@ def test_updates_per_day_counts_late_files(spark, tmp_path):
     assert got == [("2026-12-01", 1), ("2026-12-10", 1), ("2026-12-12", 2)]
 
 
+def test_latest_state_survives_a_write_that_died(spark, tmp_path):
+    def start(source, out, run):
+        # what an attempt at the next batch left behind when it died midway; made up for the test
+        left = f"{out}/t/ingest_batch=1"
+        if os.path.exists(f"{out}/t"):
+            spark.createDataFrame([("W9", "Half", 1, 1, "2030-01-01")],
+                                  "id string, title string, publication_year int, "
+                                  "cited_by_count long, updated_date string").write.parquet(left)
+        return works_feed.latest_work_state_stream(spark, source, f"{out}/t", f"{out}/c", run=run)
+
+    out = _two_waves(tmp_path, start)
+    got = sorted((r["id"], r["title"]) for r in works_feed.read_latest_state(spark, f"{out}/t").collect())
+    assert got == [("W1", "Newest"), ("W4", "Fresh")]
+
+
 def test_latest_state_keeps_newest_version(spark, tmp_path):
     out = _two_waves(tmp_path, lambda s, o, r: works_feed.latest_work_state_stream(
         spark, s, f"{o}/t", f"{o}/c", run=r))
