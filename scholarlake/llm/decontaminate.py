@@ -190,8 +190,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *,
     sorted as text. An item shorter than a window is one window; one without
     words, or without an id, is never found. Items that repeat count once. A
     null or empty text has no words and no hits, an empty benchmark gives no
-    hits, and other columns are ignored. If the benchmark takes several passes,
-    rows with equal ``doc_id`` and text come out once.
+    hits, and other columns are ignored. Repeated rows each get a row. If the
+    benchmark takes several passes, spans of different passes may overlap.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     passes = []
@@ -204,9 +204,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *,
     if len(passes) > 1:
         for more in passes[1:]:
             found = found.unionByName(more)
+        # Repeated rows have the same findings: they meet in one group and part again after it.
         found = found.groupBy("doc_id", "text_hash", "n_words").agg(
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+            F.flatten(F.collect_set("spans")).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            (F.count(F.lit(1)) / len(passes)).cast("int").alias("copies")
+        ).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return found.select("doc_id", "n_words", "spans", "items")
 
 

@@ -32,8 +32,11 @@ def test_benchmark_matches(spark, monkeypatch, block_words):
         words = (item or "").split()
         for at in range(max(1, len(words) - 9)) if words else ():
             windows.setdefault(tuple(words[at:at + 10]), set()).add(str(i))
-    found = {r["doc_id"]: r for r in decontaminate.benchmark_matches(_table(spark, texts), benchmark)
-             .withColumn("n_hit", decontaminate.covered("spans")).collect()}
+    documents = _table(spark, texts)
+    rows = (decontaminate.benchmark_matches(documents.union(documents.where("doc_id > 19")), benchmark)
+            .withColumn("n_hit", decontaminate.covered("spans")).collect())
+    found = {r["doc_id"]: r for r in rows}
+    assert len(rows) == 2 * len(texts) - 20
     for i, text in enumerate(texts):
         words, hit, names = re.findall(r"[a-z]+", (text or "").lower()), set(), set()
         for at in range(len(words)):
