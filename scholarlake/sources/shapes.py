@@ -2,15 +2,18 @@
 
 Every task lists which kinds of value it met at which field path, each once.
 Spark groups these by path and settles the types, so a vocabulary of field
-names as large as the data (words used as keys, say) stays distributed.
+names as large as the data (words used as keys, say) stays distributed. The
+module is pickled by value, so executors run it without the package installed.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,3 +141,6 @@ def _nested(fields: list[tuple[list[str], T.DataType]]) -> T.StructType:
         else:
             out.append(T.StructField(name, parts[0][1]))
     return T.StructType(out)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
