@@ -2,48 +2,73 @@
 
 Every stage reads what its predecessor kept, decides with one operator of
 ``scholarlake.llm``, and returns the documents that stay; the last one packs them.
+A decision holds for a document's id and text together, so rows that share an id,
+or have none, are judged each by its own text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.llm.decontaminate import benchmark_matches
-from scholarlake.llm.exact import exact_duplicates
+from scholarlake.llm.exact import NO_ID, exact_duplicates
 from scholarlake.llm.packing import pack, read_vocabulary
 from scholarlake.llm.simhash import near_duplicate_groups
 from scholarlake.llm.toxicity import toxicity_scores
 from scholarlake.session import new_job_dir, read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents named in ``ids``, one row for each; a null id is an id like any other."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted")).distinct()
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted"]), "left_semi")
+KEY = ["_id", "_text"]
+
+
+def _key(text: Column | str) -> list[Column]:
+    """A document's id and a digest of its text; a null id is an id like any other."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"),
+            (F.col(text) if isinstance(text, str) else text).alias("_text")]
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """All documents but the rejected ones, which are few and told by id and ``text_hash``."""
+    return docs.select("*", *_key(F.xxhash64("text"))).join(
+        rejected.select(_key("text_hash")), KEY, "left_anti").drop(*KEY)
+
+
+def _one_of_each(docs: DataFrame, digest: Column, kept: DataFrame, kept_digest: str) -> DataFrame:
+    """One row for each document in ``kept``, however often it is repeated."""
+    return docs.select("*", *_key(digest)).join(
+        kept.select(_key(kept_digest)), KEY, "left_semi").dropDuplicates(KEY).drop(*KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not call toxic."""
     scores = toxicity_scores(docs, read_table(spark, sf_dir, "labels"))
-    return _only(docs, scores.where(~F.col("toxic")))
+    return _without(docs, scores.where("toxic"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    return _one_of_each(docs, digest, exact_duplicates(docs).where("kept"), "text_sha256")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates.
+
+    Of several texts under the first id, one stays. Groups in which no document
+    has an id are told apart by their fingerprint.
+    """
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
+        "doc_id", nameless.alias("nameless")).agg(F.min("text_hash").alias("text_hash"))
+    return _one_of_each(docs, F.xxhash64("text"), first, "text_hash")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     found = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return _only(docs, found.where(F.size("spans") == 0))
+    return _without(docs, found.where(F.size("spans") > 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

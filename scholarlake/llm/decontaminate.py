@@ -183,7 +183,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *,
                       window_words: int = 10) -> DataFrame:
-    """(doc_id, n_words, spans, items) for every row of ``documents``.
+    """(doc_id, text_hash, n_words, spans, items) for every row of ``documents``.
 
     ``spans`` are the runs of words covered by occurring windows, as first word
     and the word after the last; ``items`` the ids of the items they belong to,
@@ -210,7 +210,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *,
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
             (F.count(F.lit(1)) / len(passes)).cast("int").alias("copies")
         ).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return found.select("doc_id", "n_words", "spans", "items")
+    return found.select("doc_id", "text_hash", "n_words", "spans", "items")
 
 
 def covered(spans: str) -> Column:

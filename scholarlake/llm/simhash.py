@@ -101,24 +101,26 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3,
                           max_distance: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``documents``.
+    """(doc_id, fingerprint, component_id, text_hash) for every row of ``documents``.
 
     ``component_id`` is the least ``doc_id`` reachable over links of at most
-    ``max_distance`` differing bits. Other columns are ignored. Null and empty
+    ``max_distance`` differing bits; ``text_hash`` tells rows with one ``doc_id``
+    and different texts apart. Other columns are ignored. Null and empty
     texts share fingerprint zero and are linked like any other. Repeated rows
     each get a row. A null ``doc_id`` is never a component's id: its row gets
     the component of its fingerprint, or null if no row there has an id.
     An empty table gives an empty result.
     """
     rows = checkpointed(documents.select(
-        "doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp")))
+        "doc_id", F.xxhash64("text").alias("text_hash"),
+        fingerprint_column(F.col("text"), shingle_words).alias("fp")))
     prints = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("id")))
     known = prints.where("id is not null")
     components = connected_components(known, close_links(known, max_distance), node="id")
     groups = checkpointed(prints.join(components, "id", "left").select("fp", "component"))
     return rows.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-        F.col("component").alias("component_id"))
+        F.col("component").alias("component_id"), "text_hash")
 
 
 @reads("documents")

@@ -145,7 +145,7 @@ def train(sample: pd.DataFrame) -> tuple[TextNetwork, dict[str, float], float]:
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, *, folds: int = 3,
                     held_out: int = 1) -> DataFrame:
-    """(doc_id, score, toxic) for every row of ``documents``.
+    """(doc_id, text_hash, score, toxic) for every row of ``documents``.
 
     ``score`` is the probability of the label, from the text alone; ``toxic``
     holds it against the threshold of the document's language. ``labels`` with
@@ -170,11 +170,13 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *, folds: int = 3,
             found = np.concatenate([np.empty(0), *scores]).astype(float)
             limits = [thresholds.get(x, other) for x in batch["lang"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(found), pa.array(found >= np.array(limits, float))],
-                names=["doc_id", "score", "toxic"])
+                [batch["doc_id"], batch["text_hash"], pa.array(found),
+                 pa.array(found >= np.array(limits, float))],
+                names=["doc_id", "text_hash", "score", "toxic"])
 
-    return columns.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        run, "doc_id long, score double, toxic boolean")
+    return columns.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", "lang",
+    ).mapInArrow(run, "doc_id long, text_hash long, score double, toxic boolean")
 
 
 @reads("documents", "labels")
