@@ -90,6 +90,30 @@ def test_license_notices(spark):
     assert licenses.find_notices(_table(spark, [])).count() == 0
 
 
+def test_license_names_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {}General Public License, version {}"
+    texts = {gnu.format("", "3"): "gpl-3.0", gnu.format("", "2"): "gpl-2.0", gnu.format("", "3.1"): None,
+             gnu.format("Lesser ", "3"): "lgpl-3.0", gnu.format("Lesser ", "2.1"): "lgpl-2.1",
+             gnu.format("Affero ", "3"): "agpl-3.0", "Licensed under CC BY-ND 4.0": "cc-by-nd-4.0",
+             "Licensed under CC BY 3.0": "cc-by-3.0", "Released under the ISC License": "isc",
+             "SPDX-License-Identifier: MIT-0": "mit-0", "Released under the Nowhere License": None}
+    found = {r["doc_id"]: r["license"] for r in licenses.find_notices(_table(spark, list(texts))).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
+
+
+def test_whole_license_texts_are_found_as_a_whole(spark):
+    draw, known = random.Random(7), licenses.known_notices()
+    names = ["mit", "mit-0", "bsd-2-clause", "bsd-3-clause", "gpl-3.0", "lgpl-2.1", "unlicense", "cc0-1.0"]
+    texts = [f"{_plain(draw, 30)}\n\n{known[name][-1].strip()}\n\n{_plain(draw, 30)}" for name in names]
+    # A few words put in and left out, as in the copies of a license that projects adapt; made up for the test.
+    texts.append(known["mit"][-1].replace("AUTHORS OR", "Example Project OR").replace("and/or sell ", ""))
+    found = licenses.find_notices(_table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["license"] for r in found] == [*names, "mit"]
+    for row, name in zip(found, names):
+        part = texts[row["doc_id"]][row["start"]:row["end"]]
+        assert len(part) > 0.98 * len(known[name][-1].strip())
+
+
 def _accuracy(found, held_out, labels, threshold):
     rows = [r for r in found if r["doc_id"] in held_out and r["doc_id"] < len(labels)]
     return sum((r["score"] >= threshold) == labels[r["doc_id"]] for r in rows) / len(rows)
