@@ -3,10 +3,11 @@
 Strict patterns find the data whose format proves it. Looser generators propose
 further, overlapping spans: numbers without the usual marks, addresses written
 around the @ sign. Boosted trees judge those by their format and surroundings.
-They learn from the strict matches, without seeing what makes a match strict
-(check digits, ranges), so they carry over to spans that lack it. For each kind,
-a threshold is calibrated on documents kept out of training: the lowest score
-from which nearly all proposals were right. A kind without one adds nothing.
+What is right they learn from strict matches that are rewritten in place the way
+people write them loosely; what is wrong, from numbers that are known to be
+something else. Further proposals may be either, so none of them is learned from.
+For each kind, a threshold is calibrated on rows kept out of training: the lowest
+score from which nearly all were right. A kind without one adds nothing.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED = re.compile(
     r"[A-Za-z0-9._%+-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)++")
 _DIGITS = re.compile(r"[0-9]+")
+_COUNTRY = re.compile(r"\+[0-9]{1,3}(?:[ .-]+|(?=\())")
+# Numbers that are no phone numbers: single runs of digits, dates, years, grouped thousands, IP addresses, ISBNs.
+_NO_PHONE = re.compile(
+    r"[0-9]+|[0-9]{4}([-.])[0-9]{1,2}\1[0-9]{1,2}(?: [0-9]+)?|[0-9]{1,2}([-.])[0-9]{1,2}\2[0-9]{4}(?: [0-9]+)?"
+    r"|(?:1[5-9]|20)[0-9]{2}(?:[ .()-]+(?:1[5-9]|20)[0-9]{2})+|[0-9]{1,3}(?:([ .])[0-9]{3})(?:\3[0-9]{3})+"
+    r"|[0-9]+(?:\.[0-9]+){3}|97[89][ -][0-9 -]+")
 Span = tuple[str, int, int]
 
 
@@ -98,7 +105,39 @@ def proposals(text: str) -> Iterator[Span]:
         if 12 <= digits <= 20:
             yield "card", begin, end
         if 7 <= digits <= 15:
-            yield "phone", begin, end
+            yield "phone", begin - (")" in number and text[:begin].endswith("(")), end
+
+
+def loose_form(kind: str, part: str, form: int) -> str | None:
+    """A strict match as people write it without the marks that prove it; ``form`` chooses one of the ways."""
+    if kind == "email":
+        name, _, host = part.rpartition("@")
+        sign, dot = ((" [at] ", "."), ("(at)", "."), (" [at] ", " [dot] "), (" (at) ", " (dot) "))[form % 4]
+        return name + sign + host.replace(".", dot)
+    if kind == "phone":
+        national = _COUNTRY.sub("", part, count=1)
+        if national == part or sum(map(str.isdigit, national)) < 7 or form % 3 == 0:
+            return part[1:]
+        return national if form % 3 == 1 or national[0] in "0(" else "0" + national
+    if kind == "card":
+        digits = re.sub("[ -]", "", part)
+        return (".", " - ")[form % 2].join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    return None  # an IP address has no other form
+
+
+def is_other(text: str, span: Span, strict: list[Span]) -> bool:
+    """Whether a proposal is known to be something else than its kind."""
+    kind, start, end = span
+    over = {k for k, a, b in strict if a < end and start < b}
+    part = text[start:end]
+    if over or kind == "ip":
+        return kind not in over
+    if kind == "card":
+        digits = "".join(_DIGITS.findall(part))
+        return not (13 <= len(digits) <= 19 and _passes_luhn(digits))
+    if kind == "phone":
+        return _NO_PHONE.fullmatch(part) is not None
+    return not part[-2:].isalpha()
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -110,23 +149,33 @@ def features(text: str, span: Span) -> list[float]:
         KINDS.index(kind), len(part), sum(groups), len(groups), max(groups, default=0),
         groups[0] if groups else 0, groups[-1] if groups else 0,
         part.count(" "), part.count("."), part.count("-"), part.count("("), part.count("@"),
-        part.startswith("+"), len(before), before[-1:].isalnum(), before[-1:].isspace(),
+        part[-2:].isalpha(), len(before), before[-1:].isalnum(), before[-1:].isspace(),
         before.rstrip()[-1:] in (":", "=", "#") and bool(before.strip()), sum(map(str.isdigit, before)),
         after[:1].isalnum(), after[:1].isspace(), sum(map(str.isdigit, after)),
     ]
 
 
 def _training_rows(documents: DataFrame) -> pd.DataFrame:
-    """Features and labels of the proposals in ``documents``; a proposal is right if strict."""
+    """Features of loosely rewritten strict matches, which are right, and of other numbers, which are not."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, right = [], []
             for text in batch["text"].to_pylist():
-                strict = set(strict_spans(text or ""))
+                strict = strict_spans(text or "")
+                for kind, start, end in strict:
+                    loose = loose_form(kind, text[start:end], start)
+                    if loose:
+                        around = text[max(0, start - 100):start] + loose + text[end:end + 100]
+                        begin = min(start, 100)
+                        for span in proposals(around):
+                            if span == (kind, begin, begin + len(loose)):
+                                rows.append([float(x) for x in features(around, span)])
+                                right.append(True)
                 for span in proposals(text or ""):
-                    rows.append([float(x) for x in features(text, span)])
-                    right.append(span in strict)
+                    if is_other(text, span, strict):
+                        rows.append([float(x) for x in features(text, span)])
+                        right.append(False)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.list_(pa.float64())), pa.array(right, pa.bool_())],
                 names=["row", "right"])

@@ -81,6 +81,29 @@ def test_personal_data_odd_rows(spark):
     assert personal.find_personal_data(_table(spark, [])).count() == 0
 
 
+def test_loosely_written_personal_data_is_found(spark):
+    # All numbers and addresses are made up for the test.
+    draw = random.Random(8)
+
+    def digits(n):
+        return "".join(draw.choices("23456789", k=n))
+
+    def national():
+        return f"({digits(3)}) {digits(3)}-{digits(4)}"
+
+    makers = [lambda: f"+1 {national()}", lambda: f"{_plain(draw, 1)}@mail.example", national,
+              lambda: f"{_plain(draw, 1)} [at] mail.example", lambda: f"20{digits(2)}-0{digits(1)}-1{digits(1)}",
+              lambda: digits(9), lambda: f"10.{digits(2)}.{digits(2)}.{digits(1)}"]
+    parts = [makers[i % len(makers)]() for i in range(2800)]
+    texts = [f"{_plain(draw, 9)} {part} {_plain(draw, 9)}" for part in parts]
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]], s["strict"]) for s in r["spans"]]
+             for r in personal.find_personal_data(_table(spark, texts)).collect()}
+    for place, kind in ((2, "phone"), (3, "email")):
+        hits = [found[i] == [(kind, parts[i], False)] for i in range(place, len(parts), len(makers))]
+        assert sum(hits) > 0.9 * len(hits), kind
+    assert sum(bool(found[i]) for i in range(len(parts)) if i % len(makers) in (4, 5)) < 20
+
+
 def test_license_notices(spark):
     texts = ["Text. Licensed under the Apache License, Version 2.0. More", "licensed under the old Apache license "
              "version 2.0", "under the license", None, "", "Released under the MIT License"]
