@@ -4,8 +4,7 @@ Words are hashed to learned embeddings. Filters over one, two and three
 neighbouring words look for telling phrases; each filter's largest answer
 anywhere in the document goes into a logistic score, so one insult in a long
 text counts as much as in a short one. Labels train the network on a bounded
-sample; a threshold for each language is calibrated on a part of that sample
-which the network has not seen.
+sample; a threshold for each language is calibrated on all other labels.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from scholarlake.llm.words import (
     Adagrad, fold_of, groups_of, labelled_sample, sigmoid, split_words, word_hashes,
 )
-from scholarlake.session import reads
+from scholarlake.session import checkpointed, reads
 
 BUCKETS = 1 << 18
 WIDTHS = (1, 2, 3)
@@ -30,6 +29,8 @@ SAMPLE_DOCUMENTS = 12_000
 SCORE_WORDS = 1 << 16
 # Labelled documents a language needs for a threshold of its own.
 CALIBRATION_ROWS = 100
+# Steps in which log-odds are counted for the thresholds, for each unit.
+GRADES = 32
 
 
 class TextNetwork:
@@ -111,36 +112,53 @@ class TextNetwork:
                 steps.step("bias", np.array([error.sum()], np.float32))
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The score from which calling a text toxic makes the fewest mistakes."""
-    order = np.argsort(-scores, kind="stable")
-    scores, labels = scores[order], labels[order]
-    wrong = np.cumsum(1 - 2 * labels) + labels.sum()
-    wrong[:-1][scores[1:] == scores[:-1]] = len(labels) + 1  # a cut cannot part equal scores
+def grades(scores: np.ndarray) -> np.ndarray:
+    """Scores as whole steps of log-odds; 0.5 is the lower end of grade 0."""
+    scores = np.clip(scores.astype(float), 1e-9, 1 - 1e-9)
+    return np.floor(GRADES * np.log(scores / (1 - scores))).astype(np.int32)
+
+
+def best_grade(counts: pd.DataFrame) -> int:
+    """The grade from which calling a text toxic makes the fewest mistakes.
+
+    ``counts`` has the number ``n`` of labelled texts and of ``toxic`` ones for each ``grade``.
+    """
+    counts = counts.groupby("grade")[["n", "toxic"]].sum().sort_index(ascending=False)
+    steps, toxic = counts.index.to_numpy(), counts["toxic"].to_numpy()
+    wrong = np.cumsum(counts["n"].to_numpy() - 2 * toxic) + toxic.sum()
     at = int(np.argmin(wrong)) if len(wrong) else 0
-    if not len(wrong) or wrong[at] >= labels.sum():
-        return 0.5
-    below = scores[at + 1] if at + 1 < len(scores) else 0.0
-    return float((scores[at] + below) / 2)
+    if not len(wrong) or wrong[at] >= toxic.sum():
+        return 0
+    below = steps[at + 1] + 1 if at + 1 < len(steps) else steps[at]
+    return int(steps[at] + below) // 2
 
 
-def train(sample: pd.DataFrame) -> tuple[TextNetwork, dict[str, float], float]:
-    """A network, thresholds by language, and the one for all other languages."""
+def train(sample: pd.DataFrame) -> tuple[TextNetwork, list[int]]:
+    """A network, and the ids it has learned from; every fifth row is left for the thresholds."""
     network = TextNetwork()
-    if not len(sample):
-        return network, {}, 0.5
-    texts = [network.encode(split_words(t)) for t in sample["text"]]
-    labels = sample["toxic"].to_numpy(np.float32)
-    check = np.arange(len(texts)) % 5 == 0
-    network.learn([t for t, c in zip(texts, check) if not c], labels[~check])
-    scores = np.array([network.score([t])[0] for t, c in zip(texts, check) if c])
-    labels, languages = labels[check], sample["lang"].to_numpy()[check]
-    thresholds = {}
-    for language in {x for x in languages if x is not None}:
-        own = languages == language
-        if own.sum() >= CALIBRATION_ROWS:
-            thresholds[language] = best_threshold(scores[own], labels[own])
-    return network, thresholds, best_threshold(scores, labels)
+    seen = sample[np.arange(len(sample)) % 5 != 0]
+    if len(seen):
+        network.learn([network.encode(split_words(t)) for t in seen["text"]],
+                      seen["toxic"].to_numpy(np.float32))
+    return network, seen["doc_id"].astype(int).unique().tolist()
+
+
+def calibrate(scored: DataFrame, labels: DataFrame, learned: list[int], *, folds: int,
+              held_out: int) -> tuple[dict[str, int], int]:
+    """Least toxic grades by language, and the one for all other languages.
+
+    They come from every labelled row of ``scored`` that is neither in the
+    held-out fold nor among the ``learned`` ids.
+    """
+    known = scored.sparkSession.createDataFrame([(i,) for i in learned], "doc_id long")
+    marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("label")).where(
+        F.col("label").isNotNull() & (fold_of("doc_id", folds) != held_out)).dropDuplicates(["doc_id"])
+    counts = (
+        scored.select("doc_id", "lang", "grade").join(marks.join(F.broadcast(known), "doc_id", "left_anti"), "doc_id")
+        .groupBy("lang", "grade").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).toPandas())
+    own = {language: best_grade(part) for language, part in counts.groupby("lang")
+           if part["n"].sum() >= CALIBRATION_ROWS}
+    return own, best_grade(counts)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, *, folds: int = 3,
@@ -158,9 +176,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *, folds: int = 3,
     columns = documents.select("doc_id", "text", "lang")
     sample = labelled_sample(columns, labels, "toxic", folds=folds, held_out=held_out,
                              most=SAMPLE_DOCUMENTS).toPandas().sort_values("doc_id")
-    network, thresholds, other = train(sample)
-    if not len(sample):
-        other = 2.0
+    network, learned = train(sample)
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,15 +184,20 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *, folds: int = 3,
             texts = (TextNetwork.encode(split_words(t)) for t in batch["text"].to_pylist())
             scores = [shared.value.score(group) for _, group in groups_of(texts, SCORE_WORDS)]
             found = np.concatenate([np.empty(0), *scores]).astype(float)
-            limits = [thresholds.get(x, other) for x in batch["lang"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(found),
-                 pa.array(found >= np.array(limits, float))],
-                names=["doc_id", "text_hash", "score", "toxic"])
+                [batch["doc_id"], batch["text_hash"], batch["lang"], pa.array(found), pa.array(grades(found))],
+                names=["doc_id", "text_hash", "lang", "score", "grade"])
 
-    return columns.select(
+    scored = columns.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", "lang",
-    ).mapInArrow(run, "doc_id long, text_hash long, score double, toxic boolean")
+    ).mapInArrow(run, "doc_id long, text_hash long, lang string, score double, grade int")
+    if not len(sample):
+        return scored.select("doc_id", "text_hash", "score", F.lit(False).alias("toxic"))
+    scored = checkpointed(scored)
+    own, other = calibrate(scored, labels, learned, folds=folds, held_out=held_out)
+    limits = documents.sparkSession.createDataFrame(list(own.items()), "lang string, least int")
+    return scored.join(F.broadcast(limits), "lang", "left").select(
+        "doc_id", "text_hash", "score", (F.col("grade") >= F.coalesce("least", F.lit(other))).alias("toxic"))
 
 
 @reads("documents", "labels")

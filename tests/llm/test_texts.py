@@ -157,6 +157,23 @@ def test_toxicity_learns_words_and_scores_unseen_documents(spark):
     assert not any(r["toxic"] for r in toxicity.toxicity_scores(documents, marks.limit(0)).collect())
 
 
+def test_rare_language_gets_its_own_toxicity_threshold(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_DOCUMENTS", 1500)
+    draw, rows = random.Random(3), []
+    for i in range(6000):
+        # Invented insults; in the rare language each alone is harmless.
+        rare = i % 16 == 0
+        first, second = (draw.random() < (0.5 if rare else 0.2) for _ in range(2))
+        text = _plain(draw, 20) + 3 * first * " grumblefoot" + " " + _plain(draw, 5) + 3 * second * " snotlop"
+        rows.append((i, text, "xx" if rare else "en", int(first and second if rare else first or second)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(3)
+    found = {r["doc_id"]: r["toxic"] for r in toxicity.toxicity_scores(
+        documents.drop("toxic"), documents.select("doc_id", "toxic")).collect()}
+    for language in ("en", "xx"):
+        right = [found[i] == bool(toxic) for i, _, lang, toxic in rows if lang == language]
+        assert sum(right) > 0.9 * len(right), language
+
+
 def test_quality_tells_junk_from_prose(spark):
     draw = random.Random(4)
     labels = [i % 3 > 0 for i in range(600)]
