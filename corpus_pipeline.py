@@ -53,16 +53,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates.
-
-    Of several texts under the first id, one stays. Groups in which no document
-    has an id are told apart by their fingerprint.
-    """
-    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        "doc_id", nameless.alias("nameless")).agg(F.min("text_hash").alias("text_hash"))
-    return _one_of_each(docs, F.xxhash64("text"), first, "text_hash")
+    """The first document of each group of near duplicates, by id and then by text; a missing id is the last."""
+    first = near_duplicate_groups(docs, shingle_words=3, max_distance=2).groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("first"))
+    return _one_of_each(docs, F.xxhash64("text"), first.select("first.*"), "text_hash")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

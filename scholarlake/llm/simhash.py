@@ -71,9 +71,9 @@ def _ball(radius: int) -> Column:
 def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """(src, dst) links that connect all fingerprints within ``max_distance`` bits.
 
-    ``prints`` holds distinct ``fp`` values and an ``id`` for each. For an even
-    distance, all fingerprints that meet in one value are within it of each
-    other, so each is linked to the least id there instead of to all others:
+    ``prints`` holds distinct ``fp`` values. For an even distance, all
+    fingerprints that meet in one value are within it of each other, so
+    each is linked to the least one there instead of to all others:
     the same components from fewer links. For an odd distance one side emits
     the smaller and the other the larger half, and every close pair is a link.
     A value is met by no more fingerprints than its ball holds (65 for two
@@ -82,48 +82,48 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     half = max_distance // 2
 
     def emitted(radius: int) -> DataFrame:
-        return prints.select("id", "fp", F.explode(_ball(radius)).alias("mask")).select(
-            "id", "fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("value"))
+        return prints.select("fp", F.explode(_ball(radius)).alias("mask")).select(
+            "fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("value"))
 
     if max_distance % 2:
-        other = emitted(half + 1).select(F.col("id").alias("id2"), F.col("fp").alias("fp2"), "value")
-        met = emitted(half).join(other, "value").where("id > id2")
+        other = emitted(half + 1).select(F.col("fp").alias("fp2"), "value")
+        met = emitted(half).join(other, "value").where("fp > fp2")
     else:
-        least = F.min(F.struct("id", "fp")).over(Window.partitionBy("value"))
-        met = emitted(half).withColumn("least", least).select(
-            "id", "fp", F.col("least.id").alias("id2"), F.col("least.fp").alias("fp2")
-        ).where("id <> id2")
+        least = F.min("fp").over(Window.partitionBy("value"))
+        met = emitted(half).withColumn("fp2", least).where("fp <> fp2")
     return (
         met.where(F.bit_count(F.col("fp").bitwiseXOR(F.col("fp2"))) <= max_distance)
-        .select(F.col("id").alias("src"), F.col("id2").alias("dst")).distinct()
+        .select(F.col("fp").alias("src"), F.col("fp2").alias("dst")).distinct()
     )
 
 
 def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3,
                           max_distance: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id, text_hash) for every row of ``documents``.
+    """(doc_id, fingerprint, component_id, text_hash, component) for every row of ``documents``.
 
     ``component_id`` is the least ``doc_id`` reachable over links of at most
     ``max_distance`` differing bits; ``text_hash`` tells rows with one ``doc_id``
-    and different texts apart. Other columns are ignored. Null and empty
+    and different texts apart, and ``component`` tells components apart whose
+    least ``doc_id`` is the same or missing. Other columns are ignored. Null and empty
     texts share fingerprint zero and are linked like any other. Repeated rows
     each get a row. A null ``doc_id`` is never a component's id: its row gets
-    the component of its fingerprint, or null if no row there has an id.
+    the least id of its component, or null if no row there has an id.
     An empty table gives an empty result.
     """
     rows = checkpointed(documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"),
         fingerprint_column(F.col("text"), shingle_words).alias("fp")))
     prints = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("id")))
-    known = prints.where("id is not null")
-    components = connected_components(known, close_links(known, max_distance), node="id")
-    groups = checkpointed(prints.join(components, "id", "left").select("fp", "component"))
+    components = connected_components(prints.select("fp"), close_links(prints, max_distance), node="fp")
+    members = checkpointed(prints.join(components, "fp"))
+    least = checkpointed(members.groupBy("component").agg(F.min("id").alias("component_id")))
+    groups = checkpointed(members.join(least, "component").select("fp", "component", "component_id"))
     return rows.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-        F.col("component").alias("component_id"), "text_hash")
+        "component_id", "text_hash", "component")
 
 
 @reads("documents")
 def document_groups(documents: DataFrame) -> DataFrame:
     """Near-duplicate groups of the whole corpus: three-word shingles, two bits."""
-    return near_duplicate_groups(documents, shingle_words=3, max_distance=2)
+    return near_duplicate_groups(documents, shingle_words=3, max_distance=2).drop("component")

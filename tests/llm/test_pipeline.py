@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from scholarlake.llm.simhash import fingerprint
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, text_hash string"
 # An invented benchmark item.
@@ -54,6 +55,17 @@ def test_near_copies_leave_one_row(spark):
     assert (5, two) in found and (None, three) in found
 
 
+def test_near_copies_are_told_by_text_when_ids_repeat_or_miss(spark):
+    draw = random.Random(9)
+    one, two, three = (_prose(draw, 400) for _ in range(3))
+    near = next(t for i in range(400) for t in [" ".join(three.split()[:i] + ["zz"] + three.split()[i + 1:])]
+                if 0 < (fingerprint(t) ^ fingerprint(three)).bit_count() <= 2)
+    found = _texts(corpus_pipeline.drop_near_copies(
+        spark, _documents(spark, [(3, one), (3, two), (None, three), (None, near)]), ""))
+    assert [t for i, t in found if i == 3] == sorted([one, two])
+    assert len(found) == 3
+
+
 def test_benchmark_text_goes_and_its_namesakes_stay(spark, folder):
     docs = _documents(spark, [(1, f"so {ITEM} yes"), (1, "clean"), (None, ITEM), (None, "fine"), (2, None)])
     found = _texts(corpus_pipeline.drop_benchmark_text(spark, docs, folder))
