@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate, count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ from scholarlake.session import new_job_dir, read_table
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Words whose alignment a worker remembers; beyond them it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
+# Documents whose new words are aligned together.
+DOCUMENTS = 500
 # Bytes of groups that leave a worker at once.
 BATCH_BYTES = 1 << 24
 WORD_START = re.compile(r"(?<=\S)(?= )")
@@ -43,15 +45,18 @@ ALIGNED_DDL = ("doc_id long, n_a long, n_b long, n_groups long, groups string, "
                "links array<struct<a: int, b: int, times: long>>")
 
 
-def cut_together(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]
-                 ) -> Iterator[tuple[list[int], list[int]]]:
-    """The ids of ``a`` and ``b`` between the bytes where both end a token."""
-    a_ends = dict(zip(accumulate(a_sizes), count(1)))
-    b_ends = dict(zip(accumulate(b_sizes), count(1)))
-    i = j = 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        yield a[i:a_ends[end]], b[j:b_ends[end]]
-        i, j = a_ends[end], b_ends[end]
+def cut_together(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes where tokens of both kinds end, and the numbers of tokens up to there."""
+    a_ends = dict(zip(np.cumsum(a_sizes).tolist(), count(1)))
+    b_ends = dict(zip(np.cumsum(b_sizes).tolist(), count(1)))
+    common = sorted(a_ends.keys() & b_ends.keys())
+    return np.array([common, [a_ends[e] for e in common], [b_ends[e] for e in common]], np.int64)
+
+
+def slices(parts: list[str], ends: np.ndarray, by: str) -> list[str]:
+    """``parts`` joined up to each end."""
+    begins = [0, *ends[:-1].tolist()]
+    return [parts[i] if j - i == 1 else by.join(parts[i:j]) for i, j in zip(begins, ends.tolist())]
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -82,43 +87,61 @@ class WordAligner:
         self.a_bytes = {i: t.encode() if i in added else bytes(characters[c] for c in t)
                         for t, i in self.a.get_vocab().items()}
         pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
+        self.a_sizes = np.array([len(self.a_bytes[i]) for i in range(len(self.a_bytes))], np.int64)
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
+        self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.groups: list[str | None] = []  # None: the tokens do not spell the word
-        self.counts, self.pairs = np.zeros((1024, 4), np.int64), np.zeros(4096, np.int64)
-        self.n_pairs = 0
+        self.counts = np.zeros((0, 4), np.int64)  # tokens of both kinds, groups, and where the pairs begin
+        self.pairs = np.zeros(0, np.int64)
+
+    def _tokens(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        a = [found.ids for found in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        b = self.b.encode([word[1:] for word in words], num_threads=1)
+        return a, [ids or [self.space] for ids in b]  # a space alone ends some texts
+
+    def _spelled(self, word: str, a: list[int], b: list[int]) -> bool:
+        return word.encode() == b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b])
 
     def _learn(self, words: list[str]) -> None:
-        found = self.a.encode_batch_fast(words, add_special_tokens=False)
-        for word, a, b in zip(words, found, self.b.encode([w[1:] for w in words], num_threads=1)):
-            number, a, b = len(self.groups), a.ids, b or [self.space]  # a space alone ends some texts
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            self.numbers[word] = number
-            if number == len(self.counts):
-                self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
-            if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
+        """Align new words, all of them as one text."""
+        tokens = [(w, a, b) for w, a, b in zip(words, *self._tokens(words)) if self._spelled(w, a, b)]
+        if len(tokens) < len(words):
+            for word in set(words).difference(w for w, _, _ in tokens):
+                self.numbers[word] = len(self.groups)
                 self.groups.append(None)
-                continue
-            cut = list(cut_together(a, b, list(map(len, a_parts)), list(map(len, b_parts))))
-            self.groups.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in cut]))
-            self.counts[number] = len(a), len(b), len(cut), self.n_pairs
-            if self.n_pairs + len(cut) > len(self.pairs):
-                self.pairs = np.concatenate([self.pairs, np.zeros(max(len(cut), len(self.pairs)), np.int64)])
-            self.pairs[self.n_pairs:self.n_pairs + len(cut)] = [x[-1] << 32 | y[-1] for x, y in cut]
-            self.n_pairs += len(cut)
-
-    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """Tokens of both kinds, groups, groups as text, linked pairs and how often each occurs."""
-        words = WORD_START.split(" " + text) if text else []
-        if new := {w for w in words if w not in self.numbers}:
+            self.counts = np.concatenate([self.counts, np.zeros((len(words) - len(tokens), 4), np.int64)])
+        if not tokens:
+            return
+        words, *both = zip(*tokens)
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in both)
+        ends, a_cut, b_cut = cut_together(self.a_sizes[a_ids], self.b_sizes[b_ids])
+        word_ends = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in words])) + 1
+        groups = [f"{a}|{b}" for a, b in zip(slices(list(map(str, a_ids.tolist())), a_cut, ","),
+                                             slices(list(map(str, b_ids.tolist())), b_cut, ","))]
+        self.numbers.update(zip(words, count(len(self.groups))))
+        self.groups += slices(groups, word_ends, ";")
+        sizes = np.diff(word_ends, prepend=0)
+        self.counts = np.concatenate([self.counts, np.stack([
+            *([len(ids) for ids in side] for side in both), sizes, len(self.pairs) + word_ends - sizes], axis=1)])
+        self.pairs = np.concatenate([self.pairs, a_ids[a_cut - 1] << 32 | b_ids[b_cut - 1]])
+
+    def split(self, texts: list[str | None]) -> list[list[str]]:
+        """The words of each text, all of them known afterwards."""
+        split = [WORD_START.split(" " + text) if text else [] for text in texts]
+        if new := set().union(*split).difference(self.numbers):
             if len(self.numbers) > REMEMBERED_WORDS:
                 self._forget()
-                new = set(words)
-            self._learn(sorted(new))
+                new = set().union(*split)
+            self._learn(list(new))
+        return split
+
+    def align(self, words: list[str]) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+        """Tokens of both kinds, groups, groups as text, linked pairs and how often each occurs."""
         numbers = np.array([self.numbers[w] for w in words], np.int64)
         groups = [self.groups[n] for n in numbers.tolist()]
         if not words or None in groups:
@@ -166,12 +189,14 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes)
         aligner = _aligner(byte_vocabulary, piece_model)
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                rows.append((doc_id, *aligner.align(text.as_py())))
-                size += len(rows[-1][4]) + 16 * len(rows[-1][5])
-                if size > BATCH_BYTES:
-                    yield batch_of(rows)
-                    rows, size = [], 0
+            for start in range(0, len(batch), DOCUMENTS):
+                part = batch.slice(start, DOCUMENTS)
+                for doc_id, words in zip(part["doc_id"].to_pylist(), aligner.split(part["text"].to_pylist())):
+                    rows.append((doc_id, *aligner.align(words)))
+                    size += len(rows[-1][4]) + 16 * len(rows[-1][5])
+                    if size > BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, size = [], 0
             yield batch_of(rows)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED_DDL)
@@ -256,11 +281,13 @@ def aligned_documents(spark: SparkSession, root: str, tokenizer_dir: str | None
 
     ``tokenizer_dir`` holds the vocabulary files and defaults to the environment
     variable TOKENIZER_DIR. ``groups_sha256`` is a digest of the groups, empty
-    for a document without tokens.
+    for a document without tokens. Links are written before they are counted, so
+    a worker aligns or counts, but never holds the memory of both.
     """
     aligned = align_tokens(read_table(spark, root, "documents"), *read_vocabularies(tokenizer_dir))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return link_agreement(
-        aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"),
-        new_job_dir(spark, "aligned")).select(
+    folder = new_job_dir(spark, "aligned")
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links").write.parquet(
+        f"{folder}/documents")
+    return link_agreement(spark.read.parquet(f"{folder}/documents"), f"{folder}/blocks").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
