@@ -16,7 +16,8 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain, compress, count
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from scholarlake.session import new_job_dir, read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-# Words whose alignment a worker remembers; beyond them it starts anew.
+# Words whose alignment a worker remembers; beyond them it keeps the third it met first, with most frequent ones.
 REMEMBERED_WORDS = 400_000
 # Documents whose new words are aligned together.
 DOCUMENTS = 500
@@ -91,33 +92,40 @@ class WordAligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
         self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.groups: list[str | None] = []  # None: the tokens do not spell the word
         self.counts = np.zeros((0, 4), np.int64)  # tokens of both kinds, groups, and where the pairs begin
         self.pairs = np.zeros(0, np.int64)
 
+    def _forget(self, kept: int) -> None:
+        """Drop all but the first ``kept`` words."""
+        self.numbers = {word: number for word, number in self.numbers.items() if number < kept}
+        self.pairs = self.pairs[:self.counts[kept, 3]].copy()
+        self.groups, self.counts = self.groups[:kept], self.counts[:kept].copy()
+
     def _tokens(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         a = [found.ids for found in self.a.encode_batch_fast(words, add_special_tokens=False)]
         b = self.b.encode([word[1:] for word in words], num_threads=1)
         return a, [ids or [self.space] for ids in b]  # a space alone ends some texts
 
-    def _spelled(self, word: str, a: list[int], b: list[int]) -> bool:
-        return word.encode() == b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b])
+    def _spelled(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> bool:
+        """Whether the tokens of both kinds spell the words byte by byte."""
+        return "".join(words).encode() == b"".join([self.a_bytes[i] for i in chain.from_iterable(a)]) == b"".join(
+            [self.b_bytes[i] for i in chain.from_iterable(b)])
 
     def _learn(self, words: list[str]) -> None:
         """Align new words, all of them as one text."""
-        tokens = [(w, a, b) for w, a, b in zip(words, *self._tokens(words)) if self._spelled(w, a, b)]
-        if len(tokens) < len(words):
-            for word in set(words).difference(w for w, _, _ in tokens):
+        both = self._tokens(words)
+        if not self._spelled(words, *both):
+            known = [self._spelled([w], [a], [b]) for w, a, b in zip(words, *both)]
+            for word in compress(words, map(not_, known)):
                 self.numbers[word] = len(self.groups)
                 self.groups.append(None)
-            self.counts = np.concatenate([self.counts, np.zeros((len(words) - len(tokens), 4), np.int64)])
-        if not tokens:
+            self.counts = np.concatenate(
+                [self.counts, np.full((known.count(False), 4), [0, 0, 0, len(self.pairs)])])
+            words, *both = (list(compress(x, known)) for x in (words, *both))
+        if not words:
             return
-        words, *both = zip(*tokens)
         a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in both)
         ends, a_cut, b_cut = cut_together(self.a_sizes[a_ids], self.b_sizes[b_ids])
         word_ends = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in words])) + 1
@@ -135,8 +143,8 @@ class WordAligner:
         split = [WORD_START.split(" " + text) if text else [] for text in texts]
         if new := set().union(*split).difference(self.numbers):
             if len(self.numbers) > REMEMBERED_WORDS:
-                self._forget()
-                new = set().union(*split)
+                self._forget(REMEMBERED_WORDS // 3)
+                new = set().union(*split).difference(self.numbers)
             self._learn(list(new))
         return split
 
