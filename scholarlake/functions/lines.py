@@ -39,11 +39,36 @@ def _first_char(line: Column) -> Column:
     return F.regexp_extract(line, r"^[ \t\r\n]*(\S)", 1)
 
 
+# Put after a line's text to see where the parser thinks the text ends.
+_AFTER_TEXT = "end of line"
+
+
 def _valid_json(text: Column) -> Column:
-    """True when ``text`` is one well-formed JSON value of any kind."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+    """True when ``text`` is one well-formed JSON value of any kind and nothing else.
+
+    The parser stops at the end of a value and ignores what follows. Inside an
+    array with one more element, a stray bracket or a second value shows: that
+    element is then missing, or not the second.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER_TEXT}"]')), "array<string>",
                           {"allowSingleQuotes": "false"})
-    return wrapped.isNotNull() & (F.size(wrapped) == 1)
+    return F.coalesce((F.size(wrapped) == 2) & (F.element_at(wrapped, -1) == _AFTER_TEXT), F.lit(False))
+
+
+def _records_of(text: Column) -> Column:
+    """The records of a line that is not blank, as an array of (record_text, shape)."""
+    first, valid = _first_char(text), _valid_json(text)
+    elements = F.when((first == "[") & valid, F.from_json(text, "array<string>"))
+    objects_only = F.forall(
+        elements, lambda e: e.isNotNull() & (_first_char(e) == F.lit("{")))
+    # A string that looks like an object is still a string; the types tell them apart.
+    kinds = F.when(first == "[", F.schema_of_variant(F.try_parse_json(text)))
+    typed = F.coalesce(kinds.rlike("^ARRAY<(OBJECT|VOID)"), F.lit(True))
+    shape = F.when(~valid, MALFORMED).when(first == "{", "object").otherwise(NOT_AN_OBJECT)
+    return F.when(
+        elements.isNotNull() & objects_only & typed,
+        F.transform(elements, lambda e: F.struct(e.alias("record_text"), F.lit("object").alias("shape"))),
+    ).otherwise(F.array(F.struct(text.alias("record_text"), shape.alias("shape"))))
 
 
 def record_texts(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -55,27 +80,9 @@ def record_texts(lines: DataFrame, line: str = "line") -> DataFrame:
     array lines take the splitting path; object lines pass straight through.
     """
     text = F.col(line)
-    first = _first_char(text)
-    elements = F.when(_valid_json(text), F.from_json(text, "array<string>"))
-    objects_only = F.forall(
-        elements, lambda e: e.isNotNull() & (_first_char(e) == F.lit("{")))
-    # A string that looks like an object is still a string; the types tell them apart.
-    kinds = F.when(first == "[", F.schema_of_variant(F.try_parse_json(text)))
-    typed = F.coalesce(kinds.rlike("^ARRAY<(OBJECT|VOID)"), F.lit(True))
-    split_ok = (first == "[") & elements.isNotNull() & objects_only & typed
-    shape = (
-        F.when((first == "{") & _valid_json(text), F.lit("object"))
-        .when(first == "[", F.when(elements.isNull(), F.lit(MALFORMED)).otherwise(F.lit(NOT_AN_OBJECT)))
-        .when(_valid_json(text), F.lit(NOT_AN_OBJECT))
-        .otherwise(F.lit(MALFORMED))
-    )
-    pieces = F.when(
-        split_ok,
-        F.transform(elements, lambda e: F.struct(e.alias("record_text"), F.lit("object").alias("shape"))),
-    ).otherwise(F.array(F.struct(text.alias("record_text"), shape.alias("shape"))))
     return (
         lines.where(~is_blank(text))
-        .select("*", F.explode(pieces).alias("_piece"))
+        .select("*", F.explode(_records_of(text)).alias("_piece"))
         .select(*[F.col(f"`{c}`") for c in lines.columns], "_piece.record_text", "_piece.shape")
     )
 
@@ -128,36 +135,22 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line: str = "line") -> D
 
 
 def line_status(lines: DataFrame, schema: T.StructType, line: str = "line") -> DataFrame:
-    """Every line with the worst status among its records (``blank`` for no record).
+    """Every line with the worst status among its records (``blank`` for no text).
 
-    One row per input row: a line is clean only when all its records are.
-    Aggregation is per line within the row (no shuffle): the records of a
-    line are parsed as an array and folded.
+    One row per input row: a line is clean only when all its records are. The
+    records of a line are those of ``record_texts``, parsed and folded within
+    the row, without a shuffle.
     """
-    text = F.col(line)
     full = with_corrupt_column(schema)
-    first = _first_char(text)
-    elements = F.when(_valid_json(text), F.from_json(text, "array<string>"))
-
-    def object_status(t: Column) -> Column:
-        rec = F.from_json(t, full, _PERMISSIVE)
-        return (
-            F.when(rec.getField(CORRUPT_COLUMN).isNull(), F.lit(OK))
-            .when(F.json_object_keys(t).isNotNull(), F.lit(TYPE_MISMATCH))
-            .otherwise(F.lit(MALFORMED))
-        )
-
-    array_status = F.when(elements.isNull(), F.lit(MALFORMED)).when(
-        ~F.forall(elements, lambda e: e.isNotNull() & (_first_char(e) == F.lit("{"))),
-        F.lit(NOT_AN_OBJECT),
-    ).otherwise(
-        F.when(F.exists(elements, lambda e: object_status(e) != F.lit(OK)),
-               F.lit(TYPE_MISMATCH)).otherwise(F.lit(OK)))
+
+    def misfits(record: Column) -> Column:
+        parsed = F.from_json(record["record_text"], full, _PERMISSIVE)
+        return (record["shape"] == "object") & parsed[CORRUPT_COLUMN].isNotNull()
+
+    records = _records_of(F.col(line))
     status = (
-        F.when(is_blank(text), F.lit(BLANK))
-        .when(first == "{", object_status(text))
-        .when(first == "[", array_status)
-        .when(_valid_json(text), F.lit(NOT_AN_OBJECT))
-        .otherwise(F.lit(MALFORMED))
+        F.when(is_blank(F.col(line)), BLANK)
+        .when(F.exists(records, lambda r: r["shape"] != "object"), records[0]["shape"])
+        .when(F.exists(records, misfits), TYPE_MISMATCH).otherwise(OK)
     )
     return lines.withColumn("status", status)

@@ -134,6 +134,12 @@ STRICT_LINES = [
     ('[{"id":"W6"},{"id":"W7"}]', 2, 0),
     ('[{"id":"W8"},3]', 0, 1),
     ('["{}"]', 0, 1),
+    ('{"id":"W10"}]', 0, 1),
+    ('{"id":"W11"}] more', 0, 1),
+    ('{"id":"W12"},{"id":"W13"}', 0, 1),
+    ('{"id":"W14"}, "end of line"', 0, 1),
+    ('[{"id":"W15"}]]', 0, 1),
+    ('[[{"id":"W16"}]]', 0, 1),
 ]
 
 
@@ -141,6 +147,14 @@ def test_files_and_line_tables_share_one_record_rule(spark, scratch):
     from scholarlake.model import CORRUPT_COLUMN, works_core_schema
     from scholarlake.sources.jsonl import scan_jsonl_gz
 
+    lines = spark.createDataFrame([("p", n, line) for n, (line, _, _) in enumerate(STRICT_LINES)],
+                                  "path string, line_no long, line string")
+    bad = {r["line_no"] for r in P.quarantine_bad_lines(lines).collect()}
+    assert bad == {n for n, (_, _, malformed) in enumerate(STRICT_LINES) if malformed}
+    counts = P.corrupt_line_counts(lines).first()
+    assert (counts["records"], counts["corrupt_records"]) == tuple(
+        sum(x) for x in zip(*((clean + bad, bad) for _, clean, bad in STRICT_LINES)))
+    assert [r["path"] for r in P.infer_works_schema(lines).collect()] == ["id"]
     for n, (line, clean, malformed) in enumerate(STRICT_LINES):
         os.makedirs(f"{scratch}/{n}/day")
         with gzip.open(f"{scratch}/{n}/day/part.gz", "wt") as file:
@@ -163,3 +177,19 @@ def test_merge_keeps_fields_that_only_new_records_carry(spark):
         [("p", 1, '{"id":"W1","title":"New","updated_date":"2026-02-01","note":"kept"}')],
         "path string, line_no long, line string").withColumn("arrived_at", F.current_timestamp())
     assert [(r["title"], r["note"]) for r in merge_by_id(works, table).collect()] == [("New", "kept")]
+
+
+def test_one_bad_line_does_not_stop_a_conversion(spark, scratch):
+    from scholarlake.jobs.convert import convert_works
+    from scholarlake.streaming import works_feed
+
+    os.makedirs(f"{scratch}/works/day")
+    with gzip.open(f"{scratch}/works/day/part.gz", "wt") as file:
+        file.write("\n".join(line for line, _, _ in STRICT_LINES))
+    want = (sum(clean + bad for _, clean, bad in STRICT_LINES), sum(bad for _, _, bad in STRICT_LINES))
+    report = convert_works(spark, f"{scratch}/works", f"{scratch}/out")
+    assert (report.records, report.corrupt_records) == want
+    works_feed.convert_works_stream(spark, f"{scratch}/works", f"{scratch}/stream",
+                                    f"{scratch}/checkpoint").awaitTermination()
+    streamed = works_feed.stream_counts(spark, f"{scratch}/stream").first()
+    assert (streamed["records"], streamed["corrupt_records"]) == want
