@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
@@ -38,6 +39,11 @@ def normalized_key(col: Column) -> Column:
     return _normalize_key(col)
 
 
+def word_key(col: Column) -> Column:
+    """The words of a text (letters, marks and digits), one space apart: punctuation does not matter either."""
+    return F.trim(F.regexp_replace(_normalize_key(col), r"[^\p{L}\p{M}\p{Nd}]+", " "))
+
+
 def name_key_value(name: str | None) -> str | None:
     """First initial and last word of a name, without case and accents; None if it has no word.
 

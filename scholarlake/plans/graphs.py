@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarlake.functions.columns import squash_spaces
+from scholarlake.functions.text import normalized_key
 from scholarlake.operators.flatten import authorship_pairs, citation_edges
 from scholarlake.operators.graph import (
     connected_components, pagerank, reachable_with_distance, resolve_pointers,
 )
+from scholarlake.plans.works import work_year_and_citations
 from scholarlake.session import checkpointed, new_job_dir, read_table, reads
 
 
@@ -101,6 +104,73 @@ def resolve_merge_chains(merged_works: DataFrame) -> DataFrame:
     return resolve_pointers(merge_targets(merged_works))
 
 
+def shared_keys(works: DataFrame) -> DataFrame:
+    """(key, id): what a work is recognised by besides its id.
+
+    A key is a DOI, or a title with its year and one of the authors. Keys are
+    128-bit digests, so that long titles are not shuffled once per author.
+    """
+    rows = works.where(F.col("id").isNotNull())
+    doi = F.lower(squash_spaces(F.col("doi")))
+    dois = rows.where(doi != "").select(F.concat(F.lit("doi "), doi).alias("key"), "id")
+    titles = (
+        rows.where(F.col("title").isNotNull() & F.col("publication_year").isNotNull())
+        .select("id", "publication_year", normalized_key(F.col("title")).alias("title"),
+                F.explode(F.array_distinct("authorships.author.id")).alias("author"))
+        .where((F.col("title") != "") & F.col("author").isNotNull())
+        .select(F.to_json(F.struct("title", "publication_year", "author")).alias("key"), "id"))
+    return dois.unionByName(titles).select(F.md5("key").alias("key"), "id").distinct()
+
+
+@reads("works")
+def merge_duplicate_works(works: DataFrame) -> DataFrame:
+    """The id to keep for every work id: (work_id, canonical_id, records).
+
+    Ids that share a key (see ``shared_keys``), directly or through other ids,
+    are one work. The most cited id stays, then the least. Every id is linked to
+    the least id of each of its keys, so a key that many ids share costs one
+    link for each of them, not one for each pair.
+    """
+    keys = shared_keys(works)
+    first = checkpointed(
+        keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
+    links = keys.join(first, "key").select(F.col("id").alias("src"), F.col("first").alias("dst"))
+    cited = work_year_and_citations(works)
+    found = checkpointed(connected_components(cited.select(F.col("id").alias("node")), links).join(
+        cited.select(F.col("id").alias("node"), "citations"), "node"))
+    chosen = checkpointed(found.groupBy("component").agg(
+        F.min(F.struct(-F.col("citations"), "node"))["node"].alias("canonical_id"),
+        F.count(F.lit(1)).alias("records")))
+    return found.join(chosen, "component").select(F.col("node").alias("work_id"), "canonical_id", "records")
+
+
+def write_merged_duplicates(spark: SparkSession, works: DataFrame, output_root: str) -> DataFrame:
+    """Write the works whose ids stay, and the citations between works after merging.
+
+    ``<output_root>/ids`` holds the result of ``merge_duplicate_works``, which is
+    returned, ``works`` the rows of the ids that stay, and ``works_citations``
+    each pair of a citing and a cited id once, both replaced by the id that
+    stays: references that only a given-up record lists are kept. Citations
+    between records of one work go.
+    """
+    merge_duplicate_works(works).write.mode("overwrite").parquet(f"{output_root}/ids")
+    ids = spark.read.parquet(f"{output_root}/ids")
+    gone = ids.where("work_id != canonical_id")
+    works.where(F.col("id").isNotNull()).join(gone.select(F.col("work_id").alias("id")), "id", "left_anti").write.mode(
+        "overwrite").parquet(f"{output_root}/works")
+    edges = citation_edges(works, drop_self=True)
+    for end in ("citing_work_id", "cited_work_id"):
+        moved = gone.select(F.col("work_id").alias(end), "canonical_id")
+        edges = edges.join(moved, end, "left").withColumn(end, F.coalesce("canonical_id", end)).drop("canonical_id")
+    edges.where("citing_work_id != cited_work_id").select("citing_work_id", "cited_work_id").distinct().write.mode(
+        "overwrite").parquet(f"{output_root}/works_citations")
+    return ids
+
+
+merge_duplicate_works.run = lambda spark, root: write_merged_duplicates(
+    spark, read_table(spark, root, "works"), new_job_dir(spark, "merged-duplicates"))
+
+
 def redirected_citations(works: DataFrame, merged_works: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(works without merged ids, their citation edges with targets redirected).
 

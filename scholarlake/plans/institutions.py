@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.functions.text import word_key
 from scholarlake.operators.flatten import authorship_institutions
 from scholarlake.operators.pairs import pair_counts
 from scholarlake.plans.works import work_year_and_citations
-from scholarlake.session import reads
+from scholarlake.session import checkpointed, reads
 
 
 def _affiliations(works: DataFrame) -> DataFrame:
@@ -224,3 +225,48 @@ SELECT a.concept_id AS concept_a, b.concept_id AS concept_b, count(*) AS works
 FROM c a JOIN c b ON a.id = b.id AND a.concept_id < b.concept_id
 GROUP BY 1, 2
 """
+
+
+def names_within(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """(text, name) for the names that occur in a text as whole consecutive words.
+
+    Both columns hold words one space apart. Every run of words as long as some
+    name is looked up among the names by equality, so the work grows with the
+    texts and not with texts times names. Spark sends the names to all tasks when
+    they are small, else the runs are shuffled. Names within a longer name that
+    was found too are left out.
+    """
+    sizes = [r["n"] for r in names.select(F.size(F.split("name", " ")).alias("n")).distinct().collect()]
+    runs = (
+        texts.select("text", F.split("text", " ").alias("words"))
+        .select("text", "words", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("n"))
+        .where(F.size("words") >= F.col("n"))
+        .select("text", F.explode(F.transform(
+            F.sequence(F.lit(1), F.size("words") - F.col("n") + 1),
+            lambda at: F.array_join(F.slice("words", at, F.col("n")), " "))).alias("name")))
+    found = runs.join(names.select("name").distinct(), "name").groupBy("text").agg(F.collect_set("name").alias("names"))
+    padded = F.transform("names", lambda name: F.concat(F.lit(" "), name, F.lit(" ")))
+    longest = F.filter("names", lambda name: ~F.exists(
+        F.col("padded"), lambda other: (F.length(other) > F.length(name) + 2)
+        & F.contains(other, F.concat(F.lit(" "), name, F.lit(" ")))))
+    return found.withColumn("padded", padded).select("text", F.explode(longest).alias("name"))
+
+
+@reads("works", "institutions")
+def match_affiliations(works: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Institutions named in the affiliations printed on works, with the works that carry each.
+
+    Affiliations and names are compared word by word in lower case. An
+    affiliation that names no known institution has one row without one, and
+    institutions of the same name are all listed.
+    """
+    printed = (
+        works.where(F.col("id").isNotNull())
+        .select("id", F.explode(F.array_distinct("authorships.raw_affiliation_string")).alias("printed"))
+        .where(F.col("printed").isNotNull())
+        .select("id", word_key(F.col("printed")).alias("text")).where(F.col("text") != ""))
+    affiliations = checkpointed(printed.groupBy("text").agg(F.count_distinct("id").alias("works")))
+    named = institutions.select(word_key(F.col("display_name")).alias("name"), F.col("id").alias("institution_id")).where(
+        F.col("name") != "").distinct()
+    matches = names_within(affiliations, named).join(named, "name").select("text", "institution_id")
+    return affiliations.join(matches, "text", "left").select(F.col("text").alias("affiliation"), "institution_id", "works")

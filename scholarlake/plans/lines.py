@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarlake.functions.lines import (
-    BLANK, OK, line_status, parse_lines, record_texts,
+    BLANK, OK, line_status, parse_lines, parse_records, record_texts,
 )
-from scholarlake.model import works_core_schema
+from scholarlake.model import CORRUPT_COLUMN, works_core_schema
 from scholarlake.session import new_job_dir, read_table, reads
 from scholarlake.sources.shapes import WIDE_INTEGER, leaf_fields
 
@@ -24,28 +24,43 @@ def works_records(work_lines: DataFrame) -> DataFrame:
     return parse_lines(work_lines, works_core_schema())
 
 
-def extra_fields(work_lines: DataFrame) -> T.StructType:
-    """Top-level fields that records carry beyond the core ones, as strings of their JSON.
+def clean_works_records(work_lines: DataFrame, fields: T.StructType | None = None) -> DataFrame:
+    """Well-formed works records with a non-null id (the usable updates).
 
-    A field of a single record counts. Plain strings keep their text.
+    A record is well-formed when its core fields are. With ``fields`` those are
+    returned in place of the core ones; a value that fits none of its types is
+    NULL there.
     """
-    names = (
-        record_texts(work_lines).where(F.col("shape") == "object")
-        .select(F.explode(F.json_object_keys("record_text")).alias("name")).distinct()
-        .where(~F.col("name").isin(works_core_schema().fieldNames())).orderBy("name")
-    )
-    return T.StructType([T.StructField(r["name"], T.StringType()) for r in names.collect()])
+    usable = (F.col("status") == OK) & F.col("id").isNotNull()
+    if fields is None:
+        return works_records(work_lines).where(usable)
+    texts = record_texts(work_lines).withColumn("_json", F.col("record_text"))
+    return parse_records(texts, works_core_schema()).where(usable).select(
+        F.from_json("_json", fields).alias("_record")).select("_record.*")
 
 
-def clean_works_records(work_lines: DataFrame, *, every_field: bool = False) -> DataFrame:
-    """Well-formed works records with a non-null id (the usable updates).
+def fields_of_both(works: DataFrame, work_lines: DataFrame) -> tuple[T.StructType, list[str]]:
+    """Fields that hold the rows of ``works`` and the records of ``work_lines``.
 
-    With ``every_field``, fields beyond the core ones are kept too.
+    Fields have their types in ``works``, inside arrays too. Fields that only the
+    records carry are strings. Also returns the fields of ``works`` that must
+    become strings, since some record holds another kind of value there.
     """
-    schema = works_core_schema()
-    if every_field:
-        schema = T.StructType(schema.fields + extra_fields(work_lines).fields)
-    return parse_lines(work_lines, schema).where((F.col("status") == OK) & F.col("id").isNotNull())
+    core, held = works_core_schema(), works.schema.fieldNames()
+    known = T.StructType(works.schema.fields + [f for f in core if f.name not in held])
+    extra = [f for f in known if f.name not in core.fieldNames()]
+    records = record_texts(work_lines).where(F.col("shape") == "object").select("record_text")
+    broken = T.StructField(CORRUPT_COLUMN, T.StringType())
+    misfit = [F.from_json("record_text", T.StructType([f, broken]),
+                          {"columnNameOfCorruptRecord": CORRUPT_COLUMN})[CORRUPT_COLUMN].isNotNull() for f in extra]
+    unfit = records.agg(F.count(F.lit(1)), *map(F.bool_or, misfit)).first()[1:]
+    as_text = [f.name for f, unfits in zip(extra, unfit) if unfits]
+    names = (
+        records.select(F.explode(F.json_object_keys("record_text")).alias("name")).distinct()
+        .where(~F.col("name").isin(known.fieldNames())).orderBy("name"))
+    return T.StructType(
+        [T.StructField(f.name, T.StringType()) if f.name in as_text else f for f in known]
+        + [T.StructField(r["name"], T.StringType()) for r in names.collect()]), as_text
 
 
 @reads("work_lines")

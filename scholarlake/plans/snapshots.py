@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from scholarlake.functions.columns import newest_version_key
+from scholarlake.functions.columns import newest_version_key, updated_ts
 from scholarlake.functions.lines import OK, parse_lines, record_texts
 from scholarlake.model import entity_core_schema
-from scholarlake.plans.lines import clean_works_records, entity_of_path
+from scholarlake.plans.lines import clean_works_records, entity_of_path, fields_of_both
 from scholarlake.plans.works import newest_versions
 from scholarlake.session import new_job_dir, read_table, reads
-from scholarlake.sinks.parquet import write_partitioned
+from scholarlake.sinks.parquet import write_parquet, write_partitioned
 
+HISTORY_COLUMNS = ("id", "version", "title", "publication_year", "cited_by_count", "updated_date", "replaced_date")
 # Entities whose ids and names are compared between snapshots.
 DIFF_ENTITIES = ("authors", "institutions", "sources", "topics", "concepts", "funders")
 
@@ -36,13 +38,12 @@ snapshot_diff_works = reads("works", "work_lines")(snapshot_diff_works)
 
 def upsert_candidates(works: DataFrame, work_lines: DataFrame) -> DataFrame:
     """Previous rows and next-snapshot records with a non-null id, tagged by origin."""
-    previous = works.where(F.col("id").isNotNull()).withColumn("origin", F.lit("previous"))
-    nxt = (
-        clean_works_records(work_lines, every_field=True)
-        .drop("path", "line_no", "line", "arrived_at", "status")
-        .withColumn("origin", F.lit("next"))
-    )
-    return previous.unionByName(nxt, allowMissingColumns=True)
+    fields, as_text = fields_of_both(works, work_lines)
+    nested = {f.name for f in works.schema if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))}
+    previous = works.where(F.col("id").isNotNull()).withColumns({
+        name: F.to_json(name) if name in nested else F.col(name).cast("string") for name in as_text})
+    return previous.withColumn("origin", F.lit("previous")).unionByName(
+        clean_works_records(work_lines, fields).withColumn("origin", F.lit("next")), allowMissingColumns=True)
 
 
 def merge_by_id(works: DataFrame, work_lines: DataFrame) -> DataFrame:
@@ -91,6 +92,52 @@ def _upsert_works_run(spark: SparkSession, root: str) -> DataFrame:
 upsert_works.run = _upsert_works_run
 
 
+def version_history(works: DataFrame, work_lines: DataFrame) -> DataFrame:
+    """Every known version of each work, all fields kept, numbered from the oldest.
+
+    A version is one update time of an id; of several candidates with the same
+    time the one that ``merge_by_id`` prefers stays, so a record sent again
+    changes nothing. Candidates without a readable time are one version, the
+    oldest. ``replaced_date`` is the update date of the next version, NULL for
+    the current one.
+    """
+    candidates = upsert_candidates(works, work_lines)
+    key = newest_version_key((F.col("origin") == "next").cast("int"))
+    fields = [F.col(f"`{c}`") for c in candidates.columns]
+    kept = candidates.groupBy("id", key["ts"].alias("_time")).agg(F.max_by(F.struct(*fields), key).alias("v"))
+    order = Window.partitionBy("id").orderBy("_time")
+    return kept.select(
+        "v.*", F.row_number().over(order).alias("version"),
+        F.lead(F.col("v.updated_date")).over(order).alias("replaced_date"))
+
+
+def works_as_of(history: DataFrame, date: str) -> DataFrame:
+    """The version of each work that was current at ``date`` (ISO date or time).
+
+    A version without a readable time was current until it was replaced.
+    """
+    at = F.lit(date).cast("timestamp")
+    begun, replaced = updated_ts(), updated_ts("replaced_date")
+    return history.where((begun.isNull() | (begun <= at)) & (replaced.isNull() | (replaced > at)))
+
+
+@reads("works", "work_lines")
+def work_version_history(works: DataFrame, work_lines: DataFrame) -> DataFrame:
+    """When each version of a work was replaced (see ``version_history``)."""
+    return version_history(works, work_lines).select(*HISTORY_COLUMNS)
+
+
+def write_version_history(works: DataFrame, work_lines: DataFrame, output_path: str) -> DataFrame:
+    """Write the history table, all fields of each version kept, and read it back."""
+    write_parquet(version_history(works, work_lines), output_path)
+    return works.sparkSession.read.parquet(output_path)
+
+
+work_version_history.run = lambda spark, root: write_version_history(
+    read_table(spark, root, "works"), read_table(spark, root, "work_lines"),
+    new_job_dir(spark, "work-history")).select(*HISTORY_COLUMNS)
+
+
 def entity_names_from_lines(entity_lines: DataFrame, entities=DIFF_ENTITIES) -> DataFrame:
     """(entity, id, display_name) of well-formed entity records with an id."""
     recs = parse_lines(entity_lines.select("path", "line_no", "line"), entity_core_schema())
