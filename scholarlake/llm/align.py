@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from scholarlake.llm.words import byte_of_character
 from scholarlake.session import new_job_dir, read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -60,17 +61,6 @@ def slices(parts: list[str], ends: np.ndarray, by: str) -> list[str]:
     return [parts[i] if j - i == 1 else by.join(parts[i:j]) for i, j in zip(begins, ends.tolist())]
 
 
-def _byte_of_character() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the
-    characters from 256 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class WordAligner:
     """Aligns texts word by word.
 
@@ -83,7 +73,7 @@ class WordAligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)
         self.space = self.b.piece_to_id("▁")
-        characters = _byte_of_character()
+        characters = byte_of_character()
         added = {t["id"] for t in json.loads(byte_vocabulary)["added_tokens"]}
         self.a_bytes = {i: t.encode() if i in added else bytes(characters[c] for c in t)
                         for t, i in self.a.get_vocab().items()}

@@ -41,14 +41,14 @@ HITS_DDL = ("doc_id long, text_hash long, n_words long, "
 class WindowIndex:
     """The windows of a block of items, found through their rarest shingle."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window_words: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window_words: int):
         self.size = window_words
         self.ids: dict[bytes, int] = {}
         owners = defaultdict(set)
         for item, words in items:
             ids = [self.ids.setdefault(w, len(self.ids) + 1) for w in words]
             for at in range(max(1, len(ids) - window_words + 1)):
-                owners[tuple(ids[at:at + window_words])].add(item)
+                owners[tuple(ids[at:at + window_words])].update([] if item is None else [item])
         windows = sorted(owners)
         self.items = [sorted(owners[w]) for w in windows]
         self.lengths = np.array([len(w) for w in windows], np.int64)
@@ -167,9 +167,9 @@ def _matches(documents: DataFrame, index) -> DataFrame:
     return documents.mapInArrow(run, HITS_DDL)
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, list[bytes]]]]:
     block, size = [], 0
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
     for item, text in items.toLocalIterator():
         words = split_words(text)
         if words:
@@ -188,7 +188,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *,
     ``spans`` are the runs of words covered by occurring windows, as first word
     and the word after the last; ``items`` the ids of the items they belong to,
     sorted as text. An item shorter than a window is one window; one without
-    words, or without an id, is never found. Items that repeat count once. A
+    words is never found, and one without an id gives spans, but is not named in
+    ``items``. Items that repeat count once. A
     null or empty text has no words and no hits, an empty benchmark gives no
     hits, and other columns are ignored. Repeated rows each get a row. If the
     benchmark takes several passes, spans of different passes may overlap.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterator
 
@@ -21,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from scholarlake.llm.words import byte_of_character
 from scholarlake.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 # Words whose ids a worker remembers; of twice as many, those not seen lately are forgotten.
 REMEMBERED_WORDS = 400_000
+MARKS = ".,;:!?"
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
     ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -71,15 +74,35 @@ class OpenSequences:
         return sequence, self.capacity - space
 
 
+def is_one_piece(word: str) -> bool:
+    """Whether the tokenizer neither changes nor splits ``word`` before it looks for tokens."""
+    return word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word))
+
+
+def split_marks(word: str) -> tuple[str, str]:
+    """A word of letters, in lower case, and the marks after it, which are tokens of their own.
+
+    Words that are not letters and marks alone stay whole, and so do those that
+    the tokenizer would write in other letters.
+    """
+    stem = word.rstrip(MARKS)
+    folded = stem.lower() if stem.isascii() else stem
+    return (folded, word[len(stem):]) if is_one_piece(folded) else (word, "")
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(vocabulary: str):
     """A function from texts to their ids as bytes, four bytes an id.
 
     The vocabulary drops white space and never joins tokens across it, so a
     text's ids are those of its words in a row. Most words repeat: their ids
-    are remembered, and only new words go through the tokenizer.
+    are remembered, and only new words go through the tokenizer. It ignores
+    case, so a word is new only if it was not met in another case or before
+    other marks either.
     """
     tokenizer = Tokenizer.from_str(vocabulary)
+    model = tokenizer.model  # finds the tokens of one piece, whose bytes are written as letters
+    letters = {byte: character for character, byte in byte_of_character().items()}
     recent: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
 
@@ -87,15 +110,21 @@ def _encoder(vocabulary: str):
         nonlocal recent, older
         if len(recent) > REMEMBERED_WORDS:
             recent, older = {}, recent
-        new = []
+        parts, new = {}, set()
         for word in words:
-            if word not in recent:
-                if word in older:
-                    recent[word] = older[word]
-                else:
-                    new.append(word)
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            recent[word] = array("I", found.ids).tobytes()
+            if word in older:
+                recent[word] = older[word]
+            elif word not in recent:
+                parts[word] = stem, marks = split_marks(word)
+                new.update(part for part in (stem, marks) if part not in recent)
+        for part in filter(is_one_piece, new):
+            spelled = part if part.isascii() else part.encode().decode("latin-1").translate(letters)
+            recent[part] = array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
+        new = [part for part in new if part not in recent]
+        for part, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            recent[part] = array("I", found.ids).tobytes()
+        for word, (stem, marks) in parts.items():
+            recent[word] = recent[stem] + recent[marks]
 
     def encode(texts: list[str | None]) -> Iterator[bytes]:
         for text in texts:

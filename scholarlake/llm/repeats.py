@@ -22,6 +22,7 @@ the record before each cut goes to both sides, for the comparison across it.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,9 +34,11 @@ from scholarlake.session import checkpointed, reads
 
 LENGTH = 100
 ANCHOR = 48
-# Documents whose records choose the splitters, and splitters' records for each range.
+# Documents, at least, whose records choose the splitters, and records drawn for each range.
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_PER_RANGE = 50
+SAMPLE_PER_RANGE = 10
+# One in so many records of these documents is drawn.
+DRAWN = 16
 # Records a range should hold at most, and records a task deals out at a time.
 RANGE_RECORDS = 2_000_000
 DEAL_RECORDS = 1_000_000
@@ -244,14 +247,14 @@ def repeated(texts: DataFrame, make: Callable[[pa.RecordBatch, slice], Records],
         chance = np.random.default_rng(11)
         for part in records(batches):
             n = len(part["doc"])
-            chosen = np.flatnonzero(chance.random(n) < 1 / 16)
+            chosen = np.flatnonzero(chance.random(n) < 1 / DRAWN)
             yield pa.RecordBatch.from_pydict(
                 {f: part[f][chosen].astype(np.int64) if f != "n" else part[f][chosen].astype(np.int32)
                  for f in FIELDS})
 
     drawn = sample.mapInArrow(draw, "anchor long, whole long, doc long, start long, n int").toPandas()
     keys = {f: drawn[f].to_numpy().astype(kind) for f, kind in FIELDS.items()}
-    ranges = max(least, int(16 * len(drawn) / share) // RANGE_RECORDS)
+    ranges = max(least, int(DRAWN * len(drawn) / share) // RANGE_RECORDS)
     order = multikey_order(keys)
     places = np.unique(np.arange(1, ranges) * len(order) // ranges) if len(order) else []
     cuts = sorted({tuple(int(keys[f][order[p]]) for f in ("anchor", "whole", "doc", "start"))
@@ -309,21 +312,42 @@ def _keep(data: bytes, marks: np.ndarray) -> tuple[bytes, int]:
     return b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)])), len(begin)
 
 
+def sample_share(n_texts: int) -> float:
+    """The share of documents to draw records from, so that every range has its ``SAMPLE_PER_RANGE``."""
+    return min(1.0, max(SAMPLE_DOCUMENTS / max(1, n_texts), DRAWN * SAMPLE_PER_RANGE / RANGE_RECORDS))
+
+
+def _numbered(documents: DataFrame) -> DataFrame:
+    """(doc_id, doc, data): every row with a number of its own, rising with the id.
+
+    That is the id itself where no two rows share one. Otherwise the rows are
+    sorted by id and text and numbered.
+    """
+    least_id = np.iinfo(np.int64).min
+    rows = documents.select(
+        F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
+    texts = rows.select("doc_id", F.coalesce("doc_id", F.lit(least_id)).alias("doc"), "data")
+    if texts.groupBy("doc").count().where("count > 1").isEmpty():
+        return texts
+    order = [F.col("doc_id"), F.xxhash64("data")]
+    return checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "doc_id", F.monotonically_increasing_id().alias("doc"), "data"))
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_spans, kept) for every document; ``kept`` is what is left, as bytes.
 
-    Documents count in the order of ``doc_id``, which must be unique for a
-    defined order; a null ``doc_id`` counts as the least one. Strings are judged
+    Documents count in the order of ``doc_id``, a missing one being the least;
+    rows that share an id count one after the other, so the first of equal texts
+    stays. Strings are judged
     on the input, not on what is left, and never cross documents. Null and empty
     texts keep nothing, texts below ``LENGTH`` bytes keep everything. A string's
     equality is decided on 128 bits of hashes. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    least_id = np.iinfo(np.int64).min
-    texts = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(least_id)).alias("doc"),
-        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, texts.count()))
+    texts = _numbered(documents)
+    n_texts = texts.count()
+    share = sample_share(n_texts)
 
     def whole_runs(batch: pa.RecordBatch, rows: slice) -> Records:
         return runs(batch["data"].to_pylist()[rows], batch["doc"].to_numpy()[rows])
@@ -335,7 +359,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     first = repeated(texts, whole_runs, texts.sample(share, seed=3), share, flag_parts=True)
     marks = checkpointed(first.groupBy("doc").agg(_marks("again", True), _marks("parts", False)))
     joined = texts.join(marks, "doc", "left")
-    few = marks.sample(share, seed=5).where(F.size("parts") > 0).limit(2 * SAMPLE_DOCUMENTS)
+    few = marks.sample(share, seed=5).where(F.size("parts") > 0).limit(2 * math.ceil(share * n_texts))
     second = repeated(joined, single_starts, texts.join(F.broadcast(few), "doc"), share,
                       flag_parts=False).groupBy("doc").agg(F.collect_list("mark").alias("more"))
 
@@ -347,13 +371,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 kept.append(left)
                 spans.append(n)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array([len(d) for d in batch["data"].to_pylist()], pa.int64()),
+                [batch["doc_id"], pa.array([len(d) for d in batch["data"].to_pylist()], pa.int64()),
                  pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                names=["doc", "n_bytes", "n_spans", "kept"])
+                names=["doc_id", "n_bytes", "n_spans", "kept"])
 
     return joined.join(second, "doc", "left").mapInArrow(
-        cut, "doc long, n_bytes long, n_spans long, kept binary").select(
-        F.when(F.col("doc") != least_id, F.col("doc")).alias("doc_id"), "n_bytes", "n_spans", "kept")
+        cut, "doc_id long, n_bytes long, n_spans long, kept binary")
 
 
 @reads("documents")

@@ -57,6 +57,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, *, fold
     return documents.join(F.broadcast(chosen), "doc_id")
 
 
+def byte_of_character() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the
+    characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Adagrad:
     """Gradient steps that shrink with the gradients a parameter has seen."""
 

@@ -103,6 +103,19 @@ def test_repeated_passages_odd_tables(spark):
     assert {(r["doc_id"], len(r["kept"])) for r in found} == {(None, 1), (1, 0)}  # the first string has no earlier one
 
 
+def test_one_of_equal_texts_stays_when_ids_repeat_or_are_missing(spark):
+    text, other = (" ".join(str(i * k) for i in range(60)) for k in (7, 11))
+    found = repeats.remove_repeats(_table(spark, [text, text, other, other, other], [7, 7, None, None, 9])).collect()
+    assert sorted((r["doc_id"] or 0, len(r["kept"])) for r in found) == [(0, 0), (0, len(other)), (7, 0), (7, len(text)), (9, 0)]
+
+
+def test_splitters_follow_the_number_of_ranges():
+    for texts in (10 ** 9, 10 ** 11):
+        records = 90 * texts
+        drawn = repeats.sample_share(texts) * records / repeats.DRAWN
+        assert drawn >= 0.99 * repeats.SAMPLE_PER_RANGE * records / repeats.RANGE_RECORDS
+
+
 def test_packing_keeps_every_token_once(spark, texts):
     vocabulary = packing.read_vocabulary()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
@@ -128,5 +141,14 @@ def test_packing_keeps_every_token_once(spark, texts):
 def test_placement_is_best_fit_and_closes_the_fullest():
     bins = packing.OpenSequences(10, 2)
     assert [bins.place(n) for n in (6, 7, 3, 4)] == [(0, 0), (1, 0), (1, 7), (0, 6)]
-    assert [bins.place(n) for n in (5, 6, 7)] == [(2, 0), (3, 0), (4, 0)]
-    assert bins.place(4) == (5, 0) or bins.count <= 2
+    assert [bins.place(n) for n in (5, 6, 7)] == [(2, 0), (3, 0), (4, 0)]  # 3 (four places left) closed for 4
+    assert bins.place(4) == (2, 5)
+
+
+def test_words_of_any_script_keep_their_tokens():
+    tokenizer, draw = Tokenizer.from_str(packing.read_vocabulary()), random.Random(4)
+    odd = [0x130, 0x1E9E, 0x212B, 0x1C5, 0xFB01, 0x1100, 0x1161, 0x4E2D, 0x958, 0x1D504, 0xAA, *range(0x300, 0x310)]
+    letters = [*map(chr, [*range(33, 127), *range(161, 591), *range(880, 1024), *odd])]
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 6))) + draw.choice(["", ".", "?! ", "'s"]) for _ in range(9999)]
+    for text, ids in zip(texts, packing._encoder(packing.read_vocabulary())(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text

@@ -7,17 +7,18 @@ import pytest
 import corpus_pipeline
 from scholarlake.llm.simhash import fingerprint
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, text_hash string"
+SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, score string, text_hash string, "
+          "_id string, _text long, row string")
 # An invented benchmark item.
 ITEM = "which of these seven rivers carries most water to the northern sea in early spring"
 
 
 def _documents(spark, rows):
-    return spark.createDataFrame([(i, t, "en", "s", 1, "x", "y") for i, t in rows], SCHEMA).repartition(3)
+    return spark.createDataFrame([(i, t, "en", "s", 1, "x", "y", "a", 7, "b") for i, t in rows], SCHEMA).repartition(3)
 
 
 def _texts(docs):
-    assert docs.columns[-7:] == [c.split()[0] for c in SCHEMA.split(", ")]
+    assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")]
     return sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
 
 

@@ -47,6 +47,12 @@ def test_benchmark_matches(spark, monkeypatch, block_words):
         assert (found[i]["n_words"], found[i]["n_hit"], found[i]["items"]) == (len(words), len(hit), sorted(names))
 
 
+def test_benchmark_item_without_an_id_still_counts(spark):
+    benchmark = spark.createDataFrame([(None, "kiwi plum"), (3, "plum")], "item_id long, text string")
+    found = decontaminate.contaminated_documents(_table(spark, ["a kiwi plum", "Plum!", "kiwi"]), benchmark).collect()
+    assert sorted((r["doc_id"], r["n_hit"], r["n_items"]) for r in found) == [(0, 2, 1), (1, 1, 1), (2, 0, 0)]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from scholarlake.llm import align, chat, search
+from scholarlake.llm.words import byte_of_character
 
 TEXTS = [
     "The house, the garden and the house.", "the  house\n\n the end ", " leading", "tab\tand　wide", "日本語 𝔘 é́",
@@ -28,7 +29,7 @@ def _documents(spark, texts, ids=None):
 
 def _slow_groups(text, a, b):
     """Groups by trying every byte of the text, from the tokenizers' own output for the whole text."""
-    letters = align._byte_of_character()
+    letters = byte_of_character()
     data = (" " + text).encode()
     ends = []
     for ids, pieces in ((a.encode(" " + text, add_special_tokens=False).ids, None), (b.encode(text), b)):
