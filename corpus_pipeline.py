@@ -28,16 +28,21 @@ def _key(text: Column | str) -> list[Column]:
             (F.col(text) if isinstance(text, str) else text).alias("_text")]
 
 
+def _keyed(docs: DataFrame, text: Column) -> DataFrame:
+    """Each document as a whole in the column ``row``, so that no column of it meets the keys."""
+    return docs.select(F.struct("*").alias("row"), *_key(text))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """All documents but the rejected ones, which are few and told by id and ``text_hash``."""
-    return docs.select("*", *_key(F.xxhash64("text"))).join(
-        rejected.select(_key("text_hash")), KEY, "left_anti").drop(*KEY)
+    return _keyed(docs, F.xxhash64("text")).join(
+        rejected.select(_key("text_hash")), KEY, "left_anti").select("row.*")
 
 
 def _one_of_each(docs: DataFrame, digest: Column, kept: DataFrame, kept_digest: str) -> DataFrame:
     """One row for each document in ``kept``, however often it is repeated."""
-    return docs.select("*", *_key(digest)).join(
-        kept.select(_key(kept_digest)), KEY, "left_semi").dropDuplicates(KEY).drop(*KEY)
+    return _keyed(docs, digest).join(
+        kept.select(_key(kept_digest)), KEY, "left_semi").dropDuplicates(KEY).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
