@@ -14,6 +14,8 @@ written twice.
   and keeps per-batch record and malformed counts.
 - ``updates_per_day_stream`` counts well-formed records per calendar day of
   their update time; no watermark, so a file landing days late still counts.
+- ``citation_milestones_stream`` reports each work once when an update first
+  shows it above a citation milestone.
 - ``latest_work_state_stream`` keeps the newest version of every work id in
   the state store and writes the changed ids of each batch to a table keyed by
   id, of which readers see the latest row of each id.
@@ -24,6 +26,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,8 +62,9 @@ class StreamRun:
 
 def read_lines_stream(spark: SparkSession, source_path: str, *, max_files_per_trigger: int = 16,
                       max_file_age: str = "36500d") -> DataFrame:
-    """The text lines of newly landed works files, as column ``line``.
+    """The text lines of newly landed works files, as (line, arrived_at).
 
+    ``arrived_at`` is when the line's file was written where it lies.
     Files are taken oldest first, at most ``max_files_per_trigger`` per batch.
     A file stamped up to ``max_file_age`` before the newest one seen is still
     read (Spark's default of a week would skip folders that land late); the
@@ -72,7 +76,7 @@ def read_lines_stream(spark: SparkSession, source_path: str, *, max_files_per_tr
         .option("latestFirst", "false")
         .option("maxFileAge", max_file_age)
         .load(f"{source_path.rstrip('/')}/*/*.gz")
-        .select(F.col("value").alias("line"))
+        .select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrived_at"))
     )
 
 
@@ -84,6 +88,18 @@ def _start(writer, run: StreamRun) -> StreamingQuery:
     return writer.start()
 
 
+def _start_with_store(spark: SparkSession, writer, run: StreamRun, state_store: str) -> StreamingQuery:
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, state_store)
+    try:
+        return _start(writer, run)  # the query takes a copy of the settings
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
+
+
 # --- conversion --------------------------------------------------------------------------
 
 def convert_works_stream(spark: SparkSession, source_path: str, table_path: str,
@@ -211,15 +227,7 @@ def latest_work_state_stream(spark: SparkSession, source_path: str, table_path:
         newest.writeStream.outputMode("update").foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
     )
-    before = spark.conf.get(STATE_STORE_KEY, None)
-    spark.conf.set(STATE_STORE_KEY, state_store)
-    try:
-        return _start(writer, run)  # the query takes a copy of the settings
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE_KEY)
-        else:
-            spark.conf.set(STATE_STORE_KEY, before)
+    return _start_with_store(spark, writer, run, state_store)
 
 
 def read_latest_state(spark: SparkSession, table_path: str) -> DataFrame:
@@ -229,3 +237,57 @@ def read_latest_state(spark: SparkSession, table_path: str) -> DataFrame:
         spark.read.parquet(table_path).groupBy("id")
         .agg(F.max_by(F.struct(*rest), BATCH_COLUMN).alias("last")).select("id", "last.*")
     )
+
+
+# --- citation milestones -----------------------------------------------------------------
+
+MILESTONES = (10, 100, 1000, 10000)
+
+
+def citation_milestones_stream(spark: SparkSession, works: DataFrame, source_path: str, result_path: str,
+                               checkpoint_path: str, *, milestones: tuple[int, ...] = MILESTONES,
+                               run: StreamRun = StreamRun(), state_store: str = ROCKSDB_STATE) -> StreamingQuery:
+    """Report (work_id, milestone, passed_at) in the batch that first passes a milestone.
+
+    A work passes a milestone when its count in ``works`` is not above it and an
+    update's is. The state store remembers each milestone reported, so later
+    updates report nothing again, and lower counts take nothing back. Only
+    updates that pass something reach the state. ``passed_at`` is when the first
+    such file of the batch arrived. Each batch writes a folder of its own, which
+    a replay after a stop replaces whole; read ``result_path`` with
+    ``read_milestones``.
+    """
+    ensure_checkpoint_dir(spark)
+    known = works.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("work_id")).agg(
+        F.coalesce(F.max("cited_by_count"), F.lit(0).cast("long")).alias("old"))
+    marks = F.array(*[F.lit(m).cast("long") for m in milestones])
+    passed = (
+        clean_works_records(read_lines_stream(spark, source_path, max_files_per_trigger=run.max_files_per_trigger))
+        .where(F.col("cited_by_count") > min(milestones))
+        .select(F.col("id").alias("work_id"), "cited_by_count", "arrived_at").join(known, "work_id", "left")
+        .select("work_id", "arrived_at", F.explode(F.filter(
+            marks, lambda m: (F.coalesce("old", F.lit(0)) <= m) & (m < F.col("cited_by_count")))).alias("milestone")))
+
+    def first_time(key, updates, state):
+        earliest = min(frame["arrived_at"].min() for frame in updates)
+        if not state.exists:
+            state.update((True,))
+            yield pd.DataFrame({"work_id": [key[0]], "milestone": [key[1]], "passed_at": [earliest]})
+
+    reports = passed.groupBy("work_id", "milestone").applyInPandasWithState(
+        first_time, "work_id string, milestone long, passed_at timestamp", "reported boolean", "append", "NoTimeout")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{result_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+    writer = (
+        reports.writeStream.outputMode("append").foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return _start_with_store(spark, writer, run, state_store)
+
+
+def read_milestones(spark: SparkSession, result_path: str) -> DataFrame:
+    """(work_id, milestone, passed_at) reported so far."""
+    return spark.read.parquet(result_path).select(
+        "work_id", "milestone", F.col("passed_at").cast("timestamp_ntz").alias("passed_at"))

@@ -92,3 +92,19 @@ def test_latest_state_keeps_newest_version(spark, tmp_path):
     got = sorted(tuple(r) for r in works_feed.read_latest_state(spark, f"{out}/t").collect())
     assert got == [("W1", "Newest", 2020, 6, "2026-12-12T09:30:00"),
                    ("W4", "Fresh", 2026, None, "2026-12-12")]
+
+
+def test_milestones_are_reported_once_across_restarts(spark, tmp_path):
+    # Updates made up for the test: W1 rises twice, W2 is above a milestone already, W3 is new.
+    works = spark.createDataFrame([("W1", 5), ("W1", 7), ("W2", 150), ("W4", None)], "id string, cited_by_count long")
+    counts = [[("W1", 11), ("W1", 90), ("W3", 10)], [("W1", 2000), ("W2", 160), ("W3", 11)], [("W1", 12), ("W2", 1001), ("W4", 101)]]
+    source, run = str(tmp_path / "works"), StreamRun(max_files_per_trigger=1)
+    for wave in ((0, 1), (2,)):
+        for n in wave:
+            _land(source, {f"day/part-{n}.gz": [f'{{"id":"{w}","cited_by_count":{c}}}' for w, c in counts[n]]}, 1_790_000_000 + n)
+        works_feed.citation_milestones_stream(
+            spark, works, source, f"{tmp_path}/out", f"{tmp_path}/state", run=run).awaitTermination()
+    rows = works_feed.read_milestones(spark, f"{tmp_path}/out").collect()
+    first = min(r["passed_at"] for r in rows)
+    assert sorted((r["work_id"], r["milestone"], (r["passed_at"] - first).seconds) for r in rows) == [
+        ("W1", 10, 0), ("W1", 100, 1), ("W1", 1000, 1), ("W2", 1000, 2), ("W3", 10, 1), ("W4", 10, 2), ("W4", 100, 2)]
