@@ -12,12 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.llm.words import Adagrad, fold_of, groups_of, labelled_sample, sigmoid, word_hashes
+from scholarlake.llm.words import Adagrad, encoded, fold_of, groups_of, labelled_sample, sigmoid, word_hashes
 from scholarlake.session import reads
 
 PASSAGE_WORDS = 64
@@ -121,10 +120,12 @@ def _encode(text: str | None) -> np.ndarray:
     return passages((text or "").encode().split())
 
 
-def train(sample: pd.DataFrame) -> PassageNetwork:
+def train(sample: DataFrame) -> PassageNetwork:
+    """A network that has learned from the columns ``text`` and ``quality``."""
     network = PassageNetwork()
-    if len(sample):
-        network.learn([_encode(t) for t in sample["text"]], sample["quality"].to_numpy(float))
+    rows, texts = encoded(sample, _encode)
+    if texts:
+        network.learn(texts, rows["quality"].to_numpy(float))
     return network
 
 
@@ -141,7 +142,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, *, folds: int = 5,
     """
     columns = documents.select("doc_id", "text")
     network = train(labelled_sample(columns, labels, "quality", folds=folds, held_out=held_out,
-                                    most=SAMPLE_DOCUMENTS).toPandas().sort_values("doc_id"))
+                                    most=SAMPLE_DOCUMENTS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.llm.words import (
-    Adagrad, fold_of, groups_of, labelled_sample, sigmoid, split_words, word_hashes,
+    Adagrad, encoded, fold_of, groups_of, labelled_sample, sigmoid, split_words, word_hashes,
 )
 from scholarlake.session import checkpointed, reads
 
@@ -27,8 +27,8 @@ WIDTHS = (1, 2, 3)
 # Most labelled documents that are learned from.
 SAMPLE_DOCUMENTS = 12_000
 SCORE_WORDS = 1 << 16
-# Labelled documents a language needs for a threshold of its own.
-CALIBRATION_ROWS = 100
+# Labelled documents of all languages that count beside a language's own for its threshold.
+COMMON_ROWS = 100
 # Steps in which log-odds are counted for the thresholds, for each unit.
 GRADES = 32
 
@@ -133,14 +133,19 @@ def best_grade(counts: pd.DataFrame) -> int:
     return int(steps[at] + below) // 2
 
 
-def train(sample: pd.DataFrame) -> tuple[TextNetwork, list[int]]:
+def _encode(text: str | None) -> np.ndarray:
+    return TextNetwork.encode(split_words(text))
+
+
+def train(sample: DataFrame) -> tuple[TextNetwork, list[int]]:
     """A network, and the ids it has learned from; every fifth row is left for the thresholds."""
     network = TextNetwork()
-    seen = sample[np.arange(len(sample)) % 5 != 0]
-    if len(seen):
-        network.learn([network.encode(split_words(t)) for t in seen["text"]],
-                      seen["toxic"].to_numpy(np.float32))
-    return network, seen["doc_id"].astype(int).unique().tolist()
+    rows, texts = encoded(sample, _encode)
+    seen = np.arange(len(rows)) % 5 != 0
+    rows = rows[seen]
+    if len(rows):
+        network.learn([text for text, used in zip(texts, seen) if used], rows["toxic"].to_numpy(np.float32))
+    return network, rows["doc_id"].astype(int).unique().tolist()
 
 
 def calibrate(scored: DataFrame, labels: DataFrame, learned: list[int], *, folds: int,
@@ -148,7 +153,8 @@ def calibrate(scored: DataFrame, labels: DataFrame, learned: list[int], *, folds
     """Least toxic grades by language, and the one for all other languages.
 
     They come from every labelled row of ``scored`` that is neither in the
-    held-out fold nor among the ``learned`` ids.
+    held-out fold nor among the ``learned`` ids. ``COMMON_ROWS`` of all languages
+    count with those of a language, so that a few rows do not decide alone.
     """
     known = scored.sparkSession.createDataFrame([(i,) for i in learned], "doc_id long")
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("label")).where(
@@ -156,8 +162,8 @@ def calibrate(scored: DataFrame, labels: DataFrame, learned: list[int], *, folds
     counts = (
         scored.select("doc_id", "lang", "grade").join(marks.join(F.broadcast(known), "doc_id", "left_anti"), "doc_id")
         .groupBy("lang", "grade").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).toPandas())
-    own = {language: best_grade(part) for language, part in counts.groupby("lang")
-           if part["n"].sum() >= CALIBRATION_ROWS}
+    common = counts.assign(**{c: counts[c] * COMMON_ROWS / max(1, counts["n"].sum()) for c in ("n", "toxic")})
+    own = {language: best_grade(pd.concat([part, common])) for language, part in counts.groupby("lang")}
     return own, best_grade(counts)
 
 
@@ -175,13 +181,13 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *, folds: int = 3,
     """
     columns = documents.select("doc_id", "text", "lang")
     sample = labelled_sample(columns, labels, "toxic", folds=folds, held_out=held_out,
-                             most=SAMPLE_DOCUMENTS).toPandas().sort_values("doc_id")
+                             most=SAMPLE_DOCUMENTS)
     network, learned = train(sample)
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = (TextNetwork.encode(split_words(t)) for t in batch["text"].to_pylist())
+            texts = map(_encode, batch["text"].to_pylist())
             scores = [shared.value.score(group) for _, group in groups_of(texts, SCORE_WORDS)]
             found = np.concatenate([np.empty(0), *scores]).astype(float)
             yield pa.RecordBatch.from_arrays(
@@ -191,7 +197,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *, folds: int = 3,
     scored = columns.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", "lang",
     ).mapInArrow(run, "doc_id long, text_hash long, lang string, score double, grade int")
-    if not len(sample):
+    if not learned:
         return scored.select("doc_id", "text_hash", "score", F.lit(False).alias("toxic"))
     scored = checkpointed(scored)
     own, other = calibrate(scored, labels, learned, folds=folds, held_out=held_out)

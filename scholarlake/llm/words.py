@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,28 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def encoded(sample: DataFrame, encode: Callable[[str | None], np.ndarray]) -> tuple[pd.DataFrame, list[np.ndarray]]:
+    """The rows of a sample in order of ``doc_id``, and their texts encoded.
+
+    Texts are encoded where they lie; only their codes and the other columns
+    reach Spark's driver.
+    """
+    others = [f for f in sample.schema if f.name != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [encode(text.as_py()) for text in batch["text"]]
+            yield batch.drop_columns("text").append_column(
+                "code", pa.array([code.tobytes() for code in codes], pa.binary()))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
+    rows = sample.select(*[f.name for f in others], "text").mapInArrow(
+        run, f"{fields}, code binary").toPandas().sort_values("doc_id")
+    kind = encode(None)
+    return rows.drop(columns="code"), [
+        np.frombuffer(code, kind.dtype).reshape(-1, *kind.shape[1:]) for code in rows["code"]]
+
+
 class Adagrad:
     """Gradient steps that shrink with the gradients a parameter has seen."""
 
