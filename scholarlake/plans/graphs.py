@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.functions.columns import squash_spaces
 from scholarlake.functions.text import normalized_key
+from scholarlake.operators.communities import communities
 from scholarlake.operators.flatten import authorship_pairs, citation_edges
 from scholarlake.operators.graph import (
     connected_components, pagerank, reachable_with_distance, resolve_pointers,
@@ -14,6 +17,8 @@ from scholarlake.operators.graph import (
 from scholarlake.plans.works import work_year_and_citations
 from scholarlake.session import checkpointed, new_job_dir, read_table, reads
 
+log = logging.getLogger(__name__)
+
 
 @reads("works")
 def citation_pagerank(works: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -43,19 +48,37 @@ def coauthor_components(works: DataFrame) -> DataFrame:
         F.col("node").alias("author_id"), F.col("component").alias("component_id"))
 
 
-@reads("works")
-def citation_weak_components(works: DataFrame) -> DataFrame:
-    """Weakly connected components of the citation graph among known works."""
+def known_citation_graph(works: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (node) and edges (src, dst) of the citations among known works."""
     ids = works.where(F.col("id").isNotNull()).select(F.col("id").alias("node")).distinct()
     edges = (
         citation_edges(works, drop_self=True)
         .join(works.select(F.col("id").alias("cited_work_id")), "cited_work_id", "left_semi")
         .select(F.col("citing_work_id").alias("src"), F.col("cited_work_id").alias("dst"))
     )
-    return connected_components(ids, edges).select(
+    return ids, edges
+
+
+@reads("works")
+def citation_weak_components(works: DataFrame) -> DataFrame:
+    """Weakly connected components of the citation graph among known works."""
+    return connected_components(*known_citation_graph(works)).select(
         F.col("node").alias("work_id"), F.col("component").alias("component_id"))
 
 
+def works_by_community(works: DataFrame) -> tuple[DataFrame, float]:
+    """((work_id, community_id), modularity) of the citation graph among known works."""
+    found, modularity = communities(*known_citation_graph(works))
+    log.info("citation communities: modularity %.4f", modularity)
+    return found.select(F.col("node").alias("work_id"), F.col("community").alias("community_id")), modularity
+
+
+@reads("works")
+def citation_communities(works: DataFrame) -> DataFrame:
+    """Research communities: works that cite each other more than the rest; the log tells the modularity."""
+    return works_by_community(works)[0]
+
+
 @reads("concepts")
 def concept_ancestors(concepts: DataFrame) -> DataFrame:
     """Every ancestor of every concept, with the least number of steps to it."""

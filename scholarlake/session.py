@@ -60,6 +60,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to a Parquet folder of its own below the shared root, and read back.
+
+    For loops of many rounds. A checkpoint keeps the size estimate of the plan
+    it came from, and joins multiply such estimates, so that after a dozen rounds
+    planning takes longer than the work. A stored table has the size of its files.
+    """
+    path = new_job_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one snapshot table stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
