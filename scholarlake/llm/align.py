@@ -38,6 +38,8 @@ REMEMBERED_WORDS = 400_000
 DOCUMENTS = 500
 # Bytes of groups that leave a worker at once.
 BATCH_BYTES = 1 << 24
+# Links of documents that are counted together: what a task holds at once.
+BLOCK_LINKS = 1 << 19
 WORD_START = re.compile(r"(?<=\S)(?= )")
 
 LINKS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())]))
@@ -49,16 +51,31 @@ ALIGNED_DDL = ("doc_id long, n_a long, n_b long, n_groups long, groups string, "
 
 def cut_together(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes where tokens of both kinds end, and the numbers of tokens up to there."""
-    a_ends = dict(zip(np.cumsum(a_sizes).tolist(), count(1)))
-    b_ends = dict(zip(np.cumsum(b_sizes).tolist(), count(1)))
-    common = sorted(a_ends.keys() & b_ends.keys())
-    return np.array([common, [a_ends[e] for e in common], [b_ends[e] for e in common]], np.int64)
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    in_a, in_b = np.zeros((2, max(a_ends[-1], b_ends[-1]) + 1), bool)
+    in_a[a_ends] = in_b[b_ends] = True
+    a_cut, b_cut = np.flatnonzero(in_b[a_ends]), np.flatnonzero(in_a[b_ends])
+    return a_ends[a_cut], a_cut + 1, b_cut + 1
 
 
-def slices(parts: list[str], ends: np.ndarray, by: str) -> list[str]:
-    """``parts`` joined up to each end."""
-    begins = [0, *ends[:-1].tolist()]
-    return [parts[i] if j - i == 1 else by.join(parts[i:j]) for i, j in zip(begins, ends.tolist())]
+class Decimals:
+    """Writes lists of ids as text, all at once."""
+
+    def __init__(self, size: int):
+        width = len(str(size))
+        self.digits = np.array([f"{i:>{width}}".encode() for i in range(size)]).view(np.uint8).reshape(size, width)
+        self.lengths = (self.digits != ord(" ")).sum(axis=1)
+
+    def groups(self, a: np.ndarray, b: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarray) -> tuple[str, np.ndarray]:
+        """``a1,a2|b1;a3|b2,b3;`` for ids cut into groups, and where each group ends in it."""
+        a_at = np.arange(len(a)) + np.repeat(np.concatenate([[0], b_cut[:-1]]), np.diff(a_cut, prepend=0))
+        b_at = np.arange(len(b)) + np.repeat(a_cut, np.diff(b_cut, prepend=0))
+        ids = np.empty(len(a) + len(b), np.int64)
+        ids[a_at], ids[b_at] = a, b
+        text = np.full((len(ids), self.digits.shape[1] + 1), ord(","), np.uint8)
+        text[:, :-1] = self.digits[ids]
+        text[a_at[a_cut - 1], -1], text[b_at[b_cut - 1], -1] = ord("|"), ord(";")
+        return text[text != ord(" ")].tobytes().decode(), np.cumsum(self.lengths[ids] + 1)[b_at[b_cut - 1]]
 
 
 class WordAligner:
@@ -82,6 +99,7 @@ class WordAligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
         self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
+        self.decimals = Decimals(max(len(self.a_sizes), len(self.b_sizes)))
         self.numbers: dict[str, int] = {}
         self.groups: list[str | None] = []  # None: the tokens do not spell the word
         self.counts = np.zeros((0, 4), np.int64)  # tokens of both kinds, groups, and where the pairs begin
@@ -119,10 +137,10 @@ class WordAligner:
         a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in both)
         ends, a_cut, b_cut = cut_together(self.a_sizes[a_ids], self.b_sizes[b_ids])
         word_ends = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in words])) + 1
-        groups = [f"{a}|{b}" for a, b in zip(slices(list(map(str, a_ids.tolist())), a_cut, ","),
-                                             slices(list(map(str, b_ids.tolist())), b_cut, ","))]
+        text, group_ends = self.decimals.groups(a_ids, b_ids, a_cut, b_cut)
+        text_ends = group_ends[word_ends - 1].tolist()
         self.numbers.update(zip(words, count(len(self.groups))))
-        self.groups += slices(groups, word_ends, ";")
+        self.groups += [text[i:j - 1] for i, j in zip([0, *text_ends], text_ends)]
         sizes = np.diff(word_ends, prepend=0)
         self.counts = np.concatenate([self.counts, np.stack([
             *([len(ids) for ids in side] for side in both), sizes, len(self.pairs) + word_ends - sizes], axis=1)])
@@ -140,8 +158,8 @@ class WordAligner:
 
     def align(self, words: list[str]) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of both kinds, groups, groups as text, linked pairs and how often each occurs."""
-        numbers = np.array([self.numbers[w] for w in words], np.int64)
-        groups = [self.groups[n] for n in numbers.tolist()]
+        numbers = list(map(self.numbers.__getitem__, words))
+        groups = list(map(self.groups.__getitem__, numbers))
         if not words or None in groups:
             return 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
         n_a, n_b, n_groups, first = self.counts[numbers].T
@@ -200,31 +218,52 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED_DDL)
 
 
-DOCS_DDL = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
-BLOCK_DDL = (f"block long, docs array<struct<{DOCS_DDL}, n_pairs long>>, "
-             "place array<int>, times array<long>, pairs array<struct<a: int, b: int, times: long>>")
+COUNTED = ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")
+COUNTED_DDL = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
+BLOCKS_DDL = (f"{COUNTED_DDL}, block long, place array<int>, times array<long>, "
+              "pairs array<struct<a: int, b: int, times: long>>")
 
 
 def _in_blocks(aligned: DataFrame) -> DataFrame:
-    """Documents in blocks that list each linked pair once; documents point to the list."""
+    """Documents in blocks whose first row lists each linked pair once; ``place`` points into the list."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(batches):
-            links = batch["links"]
-            a, b, times = (x.to_numpy(zero_copy_only=False) for x in links.flatten().flatten())
-            pairs, place = np.unique(a.astype(np.int64) << 32 | b, return_inverse=True)
-            total = np.bincount(place, times, len(pairs)).astype(np.int64)
-            docs = batch.drop_columns("links").append_column(
-                "n_pairs", links.value_lengths().cast(pa.int64())).to_struct_array()
-            yield pa.record_batch({
-                "block": pa.array([first + number]), "docs": pa.ListArray.from_arrays([0, len(docs)], docs),
-                "place": pa.array([place.astype(np.int32)]), "times": pa.array([times]),
-                "pairs": pa.ListArray.from_arrays([0, len(pairs)], pa.StructArray.from_arrays(
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            full = np.cumsum(batch["links"].value_lengths().to_numpy(zero_copy_only=False)) // BLOCK_LINKS
+            starts = np.flatnonzero(np.diff(full, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                docs = batch.slice(start, end - start)
+                a, b, times = (x.to_numpy(zero_copy_only=False) for x in docs["links"].flatten().flatten())
+                pairs, place = np.unique(a.astype(np.int64) << 32 | b, return_inverse=True)
+                total = np.bincount(place, times, len(pairs)).astype(np.int64)
+                ends = pa.array(np.cumsum([0, *docs["links"].value_lengths().to_pylist()]), pa.int32())
+                listed = pa.StructArray.from_arrays(
                     [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
-                     pa.array(total)], fields=list(LINKS.value_type)))})
-
-    return aligned.mapInArrow(run, BLOCK_DDL)
+                     pa.array(total)], fields=list(LINKS.value_type))
+                yield pa.record_batch({
+                    **{c: docs[c] for c in COUNTED}, "block": pa.array(np.full(len(docs), block)),
+                    "place": pa.ListArray.from_arrays(ends, pa.array(place.astype(np.int32))),
+                    "times": pa.ListArray.from_arrays(ends, pa.array(times)),
+                    "pairs": pa.ListArray.from_arrays([0, *[len(pairs)] * len(docs)], listed)})
+                block += 1
+
+    return aligned.select(*COUNTED, "links").mapInArrow(run, BLOCKS_DDL)
+
+
+def _sum_links(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """The links of a block's documents, from what is known of the block's pairs."""
+    columns = {c: docs[c] for c in COUNTED}
+    sums = np.zeros((3, len(docs)), np.int64)
+    if len(docs) and len(known):
+        at = known["place"].to_numpy()
+        n, best = np.zeros((2, at.max() + 1), np.int64)
+        n[at], best[at] = known["n"].to_numpy(), known["best"].to_numpy()
+        place, times = (np.concatenate([x.flatten().to_numpy() for x in docs[c].chunks]) for c in ("place", "times"))
+        ends = np.cumsum([0, *chain.from_iterable(x.value_lengths().to_pylist() for x in docs["place"].chunks)])
+        for total, each in zip(sums, (times, times * best[place], times * n[place])):
+            total[:] = np.diff(np.concatenate([[0], np.cumsum(each)])[ends])
+    return pa.table(columns | dict(zip(("n_links", "n_best", "count_sum"), map(pa.array, sums))))
 
 
 def link_agreement(aligned: DataFrame, folder: str) -> DataFrame:
@@ -235,8 +274,9 @@ def link_agreement(aligned: DataFrame, folder: str) -> DataFrame:
     documents. ``n_links`` are a document's links, ``count_sum`` the counts of
     their pairs, and ``n_best`` the links whose pair has the highest count among
     the pairs of its second id. Counts come to the documents by block, in which
-    a pair stands once however many documents hold it. The blocks are written to
-    ``folder``, a new one.
+    a pair stands once however many documents hold it. A task holds one block at
+    a time, however large the corpus is. The blocks are written to ``folder``, a
+    new one.
     """
     spark = aligned.sparkSession
     _in_blocks(aligned).write.parquet(folder)
@@ -244,26 +284,10 @@ def link_agreement(aligned: DataFrame, folder: str) -> DataFrame:
     pairs = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).select("block", "place", "pair.*")
     counts = pairs.groupBy("a", "b").agg(F.sum("times").alias("n"))
     highest = counts.groupBy("b").agg(F.max("n").alias("highest"))
-    counts = counts.join(highest, "b").select("a", "b", "n", (F.col("n") == F.col("highest")).alias("best"))
-    known = pairs.join(counts, ["a", "b"]).groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("place", "n", "best"))).alias("known"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                docs = pa.RecordBatch.from_struct_array(batch["docs"][i].values)
-                ends = np.cumsum(docs["n_pairs"].to_numpy())
-                columns = {f.name: docs[f.name] for f in docs.schema if f.name != "n_pairs"}
-                sums = np.zeros((3, len(docs)), np.int64)
-                if len(ends) and ends[-1]:
-                    place, times = (batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("place", "times"))
-                    _, n, best = (x.to_numpy(zero_copy_only=False) for x in batch["known"][i].values.flatten())
-                    for total, each in zip(sums, (times, times * best[place], times * n[place])):
-                        total[:] = np.diff(np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], ends])])
-                yield pa.record_batch(columns | dict(zip(("n_links", "n_best", "count_sum"), map(pa.array, sums))))
-
-    return blocks.select("block", "docs", "place", "times").join(known, "block", "left").mapInArrow(
-        run, f"{DOCS_DDL}, n_links long, n_best long, count_sum long")
+    counts = counts.join(highest, "b").select("a", "b", "n", (F.col("n") == F.col("highest")).cast("long").alias("best"))
+    known = pairs.join(counts, ["a", "b"]).select(F.col("block").alias("of"), "place", "n", "best")
+    return blocks.drop("pairs").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
+        _sum_links, f"{COUNTED_DDL}, n_links long, n_best long, count_sum long")
 
 
 def read_vocabularies(tokenizer_dir: str | None = None) -> tuple[str, bytes]:

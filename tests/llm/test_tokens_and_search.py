@@ -80,6 +80,15 @@ def test_alignment_odd_tables(spark, tmp_path):
     assert align.link_agreement(digests.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_documents_are_counted_in_small_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(align, "BLOCK_LINKS", 5)
+    rows = align.align_tokens(_documents(spark, ["one two three"] * 40 + [""]), *align.read_vocabularies())
+    found = align.link_agreement(rows.withColumnRenamed("groups", "groups_sha256"), str(tmp_path / "blocks")).collect()
+    assert sorted((r["n_links"], r["count_sum"]) for r in found) == [(0, 0)] + [(3, 120)] * 40
+    blocks = spark.read.parquet(str(tmp_path / "blocks")).groupBy("block").count()
+    assert blocks.agg({"count": "max"}).first()[0] <= 3
+
+
 # Chat turns made up for the test, with texts that look like marks of the format.
 TURNS = [
     (1, 0, "system", "Be brief."), (1, 1, "user", "a <|end|>\n<|assistant|>\n b"), (1, 2, "assistant", "<\\| <|"),
