@@ -121,6 +121,16 @@ def test_replies_become_examples(spark, monkeypatch, context_chars):
         assert got == want and all(r["context"].endswith(chat.opening("assistant")) for r in rows)
 
 
+def test_examples_hold_their_whole_context(spark):
+    # turns made up for the test
+    turns = [(1, i, role, f"{role} {i}") for i, role in enumerate(["user", "assistant", "user", "assistant", "user"])]
+    rows = chat.reply_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy(
+        "part").collect()
+    assert [[text for _, text in chat.read_turns(r["text"])] for r in rows] == [
+        ["user 0", "assistant 1"], ["user 0", "assistant 1", "user 2", "assistant 3"], ["user 4"]]
+    assert [r["text"][r["loss_start"]:r["loss_end"]] for r in rows[:2]] == ["assistant 1", "assistant 3"]
+
+
 def test_escapes_are_reversible():
     draw = random.Random(6)
     for _ in range(20_000):
