@@ -108,3 +108,13 @@ def test_milestones_are_reported_once_across_restarts(spark, tmp_path):
     first = min(r["passed_at"] for r in rows)
     assert sorted((r["work_id"], r["milestone"], (r["passed_at"] - first).seconds) for r in rows) == [
         ("W1", 10, 0), ("W1", 100, 1), ("W1", 1000, 1), ("W2", 1000, 2), ("W3", 10, 1), ("W4", 10, 2), ("W4", 100, 2)]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    source, out = str(tmp_path / "works"), str(tmp_path / "out")
+    line = '{"id":"W%d","title":"Made up for the test","publication_year":2020,"updated_date":"2026-12-01"}'
+    _land(source, {f"updated_date=2026-12-01/part-{i}.gz": [line % i] for i in range(20)}, 1_790_000_000)
+    works_feed.latest_work_state_stream(spark, source, f"{out}/t", f"{out}/c").awaitTermination()
+    assert works_feed.read_latest_state(spark, f"{out}/t").count() == 20
+    rows = spark.read.parquet(f"{out}/t")
+    assert rows.select("ingest_batch").distinct().count() == 1
