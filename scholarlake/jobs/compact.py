@@ -9,6 +9,7 @@ readers see the old files, which stay where they are for the caller to remove.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,13 @@ def compact_table(spark: SparkSession, full_table: str, output_root: str, *,
               if r["files"] > max(1, math.ceil(r["bytes"] / smallest_file))}
     if pieces:
         columns = table.columns
-        plan = spark.createDataFrame(list(pieces.items()), "_year int, _pieces int")
+        # every new file has a task of its own: by a hash, the rows of several would meet in one
+        firsts = accumulate(pieces.values(), initial=0)
+        plan = spark.createDataFrame([(*year, first) for year, first in zip(pieces.items(), firsts)],
+                                     "_year int, _pieces int, _first int")
         small = table.join(F.broadcast(plan), F.col(YEAR).eqNullSafe(F.col("_year")))
-        dealt = small.withColumn("_piece", F.pmod(row_digest(table), F.col("_pieces"))).repartition(
-            sum(pieces.values()), YEAR, "_piece").select(columns)
+        piece = (F.col("_first") + F.pmod(row_digest(table), F.col("_pieces"))).cast("int")
+        dealt = small.repartitionById(sum(pieces.values()), piece).select(columns)
         dealt.write.option("compression", "snappy").partitionBy(YEAR).parquet(output_root)
         written = spark.read.schema(table.schema).parquet(output_root).select(columns)
         if _contents(written) != _contents(small.select(columns)):

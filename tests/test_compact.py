@@ -41,6 +41,13 @@ def test_every_row_stays_and_years_get_one_file(spark, table, scratch):
     assert set(spark.table(table).inputFiles()) == files
 
 
+def test_each_new_file_has_a_task_of_its_own(spark, table, scratch):
+    found = compact.compact_table(spark, table, f"{scratch}/new").collect()
+    assert {r["files"] for r in found} == {1}
+    tasks = [path.rsplit("/", 1)[1].split("-")[1] for path in spark.table(table).inputFiles() if "/new/" in path]
+    assert len(set(tasks)) == len(tasks) > 5
+
+
 def test_large_years_get_several_files(spark, table, scratch):
     size = compact.year_files(spark.table(table)).agg(F.max("bytes")).first()[0]
     found = compact.compact_table(spark, table, f"{scratch}/new", largest_file=size // 2, smallest_file=size // 3)
