@@ -193,3 +193,9 @@ def test_one_bad_line_does_not_stop_a_conversion(spark, scratch):
                                     f"{scratch}/checkpoint").awaitTermination()
     streamed = works_feed.stream_counts(spark, f"{scratch}/stream").first()
     assert (streamed["records"], streamed["corrupt_records"]) == want
+
+
+def test_a_filter_on_fields_does_not_parse_records_again(spark):
+    lines = spark.createDataFrame([('{"id":"W1","updated_date":"2026-12-01"}',)], "line string")
+    plan = P.clean_works_records(lines).where("updated_date > '2026'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(id,") == 1
