@@ -44,3 +44,14 @@ def test_test_ids_never_train(spark):
     docs = classify.labelled_documents(works)
     train = docs.where(F.col("label").isNotNull() & ~F.col("is_test"))
     assert {r[0] for r in train.select("label").collect()} == {"T1", "T2"}
+
+
+def test_blocks_of_labels_predict_as_one_model_does(spark, data_dir, tmp_path):
+    works = spark.read.parquet(f"{data_dir}/sf0.01/works.parquet")
+    whole, _ = classify.train_topic_classifier(works, str(tmp_path / "whole"))
+    parts, _ = classify.train_topic_classifier(works, str(tmp_path / "parts"), block_labels=8)
+    want = sorted(whole.collect())
+    assert sorted(parts.collect()) == want
+    docs = classify.labelled_documents(works).select("work_id", "text")
+    loaded = classify.load_topic_classifier(spark, str(tmp_path / "parts")).predict(docs)
+    assert sorted(loaded.select("work_id", "topic_id").collect()) == want
