@@ -216,16 +216,34 @@ def _text_groups(texts: list[bytes | None]) -> Iterator[slice]:
             size, first = 0, i + 1
 
 
+def pack(name: str, values: np.ndarray) -> bytes:
+    """One field of records as bytes that compress well in a shuffle.
+
+    Documents are written as steps from the one before. Of every field come the
+    first bytes of all numbers, then the second bytes, and so on, so that the
+    upper ones, mostly zero, lie together.
+    """
+    if name == "doc":
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpack(name: str, data: pa.Buffer) -> np.ndarray:
+    """The numbers that ``pack`` wrote."""
+    kind = np.dtype(FIELDS[name])
+    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+    return np.cumsum(values) if name == "doc" else values
+
+
 def _binary_row(part: Records, number: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([number], pa.int32()), *(pa.array([part[f].tobytes()], pa.binary()) for f in FIELDS)],
+        [pa.array([number], pa.int32()), *(pa.array([pack(f, part[f])], pa.binary()) for f in FIELDS)],
         names=["range", *FIELDS])
 
 
 def _read_rows(batches: Iterator[pa.RecordBatch]) -> Records:
-    rows = [{f: np.frombuffer(value.as_buffer(), kind) for f, kind in FIELDS.items()
-             for value in [batch[f][i]]} for batch in batches for i in range(batch.num_rows)]
-    return _joined(rows)
+    return _joined([{f: unpack(f, batch[f][i].as_buffer()) for f in FIELDS}
+                    for batch in batches for i in range(batch.num_rows)])
 
 
 def repeated(texts: DataFrame, make: Callable[[pa.RecordBatch, slice], Records],

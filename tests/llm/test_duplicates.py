@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -152,3 +153,13 @@ def test_words_of_any_script_keep_their_tokens():
     texts = ["".join(draw.choices(letters, k=draw.randint(1, 6))) + draw.choice(["", ".", "?! ", "'s"]) for _ in range(9999)]
     for text, ids in zip(texts, packing._encoder(packing.read_vocabulary())(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_packed_records_come_back_and_compress_better():
+    chance = np.random.default_rng(3)
+    docs, begins = np.sort(chance.integers(0, 1 << 20, 5000)), chance.integers(0, 4000, 5000).astype("<u4")
+    for name, values in (("doc", docs), ("start", begins)):
+        packed = repeats.pack(name, values)
+        assert (repeats.unpack(name, pa.py_buffer(packed)) == values).all()
+        size = {data: len(pa.compress(data, "lz4", asbytes=True)) for data in (packed, values.tobytes())}
+        assert size[packed] < 0.8 * size[values.tobytes()]
