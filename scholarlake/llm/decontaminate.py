@@ -28,8 +28,8 @@ from scholarlake.session import reads
 BLOCK_WORDS = 1_000_000
 SHINGLE_WORDS = 3
 # Words of documents searched at once, and places compared at once.
-SEARCH_WORDS = 1 << 20
-COMPARE_ROWS = 1 << 20
+SEARCH_WORDS = 1 << 17
+COMPARE_ROWS = 1 << 18
 HITS = pa.schema([
     ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_words", pa.int64()),
     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -113,6 +113,15 @@ class WindowIndex:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def word_groups(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
+    """The words of consecutive texts, some texts at a time, and the place of the first of them.
+
+    Texts are taken out of the column one by one: words take several times the
+    room of their text, and workers keep the most that they ever took.
+    """
+    return groups_of((split_words(text.as_py()) for text in texts), SEARCH_WORDS)
+
+
 def _shingle_counts(documents: DataFrame, index) -> dict[tuple[int, int], int]:
     """How often each benchmark shingle occurs in all documents."""
 
@@ -120,7 +129,7 @@ def _shingle_counts(documents: DataFrame, index) -> dict[tuple[int, int], int]:
         known = {w: index.value.shingles(w) for w in index.value.widths}
         totals = {w: np.zeros(len(codes) + 1, np.int64) for w, codes in known.items()}
         for batch in batches:
-            for _, group in groups_of(map(split_words, batch["text"].to_pylist()), SEARCH_WORDS):
+            for _, group in word_groups(batch["text"]):
                 ids = index.value.encode(group)
                 for width, codes in known.items():
                     code = index.value.codes(ids, width)
@@ -141,9 +150,9 @@ def _shingle_counts(documents: DataFrame, index) -> dict[tuple[int, int], int]:
 def _matches(documents: DataFrame, index) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            spans, items, sizes = [[] for _ in texts], [set() for _ in texts], []
-            for first, group in groups_of(map(split_words, texts), SEARCH_WORDS):
+            rows = range(batch.num_rows)
+            spans, items, sizes = [[] for _ in rows], [set() for _ in rows], []
+            for first, group in word_groups(batch["text"]):
                 sizes += [len(words) for words in group]
                 begins = np.cumsum([0, *[len(words) + 1 for words in group]])
                 start, window = index.value.search(index.value.encode(group))

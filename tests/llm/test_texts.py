@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from scholarlake.llm import decontaminate, language, licenses, personal, quality, toxicity
@@ -19,6 +21,18 @@ def _plain(draw, words):
     return " ".join("".join(draw.choices("aeioustrn", k=draw.randint(2, 7))) for _ in range(words))
 
 
+def test_words_of_many_texts_are_never_held_together():
+    texts = pa.array([" ".join(f"w{i % 997}" for i in range(1000))] * 1000)
+    index = decontaminate.WindowIndex([("item", decontaminate.split_words(texts[0].as_py()))], 10)
+    tracemalloc.start()
+    try:
+        encoded = sum(len(index.encode(group)) for _, group in decontaminate.word_groups(texts))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert encoded == 1001 * 1000 and most < 20e6  # all words at once take over 40 MB
+
+
 @pytest.mark.parametrize("block_words", [20, 1_000_000])
 def test_benchmark_matches(spark, monkeypatch, block_words):
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block_words)
