@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from scholarlake.operators.communities import communities
+from scholarlake.operators.communities import _move, communities
 from scholarlake.plans import graphs
 
 from .oracle import duckdb_over
@@ -56,3 +56,9 @@ def test_no_edges(spark):
     found, modularity = communities(spark.createDataFrame([("a",), ("b",)], "node string"),
                                     spark.createDataFrame([], "src string, dst string"))
     assert sorted(map(tuple, found.collect())) == [("a", "a"), ("b", "b")] and modularity == 0
+
+
+def test_nodes_move_only_in_their_turns(spark):
+    links = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0)], "src long, dst long, weight double")
+    placed = spark.createDataFrame([(1, 1.0, 0, 1), (2, 1.0, 1, 2)], "node long, strength double, turns int, community long")
+    assert {r["node"]: r["community"] for r in _move(links, placed, 2.0).collect()} == {1: 1, 2: 1}
